@@ -45,16 +45,16 @@ def _non_ascii_bmp_digits() -> tuple[str, str]:
 NON_ASCII_DIGITS, ASCII_DIGITS_FOR = _non_ascii_bmp_digits()
 
 # One or more decimal digits of the BMP, optionally signed.
-INTEGER_TOKEN = r"^[+-]?[\p{Nd}&&[\x{0}-\x{FFFF}]]+$"
+INTEGER_TOKEN = r"^[+-]?[\p{Nd}&&[\x{0}-\x{FFFF}]]+\z"
 
 # The grammar of Double.parseDouble after trimming.
 DECIMAL_TOKEN = (
     r"^[+-]?(?:NaN|Infinity|(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)$"
+    r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)\z"
 )
 
 # Characters the JVM trims from a decimal token: U+0000 to U+0020.
-_JVM_TRIM = r"^[\x{0}-\x{20}]+|[\x{0}-\x{20}]+$"
+_JVM_TRIM = r"^[\x{0}-\x{20}]+|[\x{0}-\x{20}]+\z"
 
 _INT_TYPES = {32: "int", 64: "bigint"}
 

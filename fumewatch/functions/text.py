@@ -29,7 +29,7 @@ def _as_col(c: Column | str) -> Column:
 def _significant_digits(jvm_text: Column) -> Column:
     mantissa = F.regexp_extract(jvm_text, r"^-?([0-9.]+)", 1)
     digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+", "")
-    return F.length(F.regexp_replace(digits, r"0+$", ""))
+    return F.length(F.regexp_replace(digits, r"0+\z", ""))
 
 
 def _bind(value: Column, body) -> Column:
@@ -41,8 +41,8 @@ def _layout(sci: Column, d: Column) -> Column:
     """Lay out ``%.Ne`` text (``-2.5e+17``) the way Double.toString does."""
     sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
     mantissa = F.regexp_extract(sci, r"^-?([0-9.]+)e", 1)
-    stripped = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"(?<=.)0+$", "")
-    exponent = F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int")
+    stripped = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"(?<=.)0+\z", "")
+    exponent = F.regexp_extract(sci, r"e([+-][0-9]+)\z", 1).cast("int")
 
     def laid_out(digits: Column, exp: Column) -> Column:
         n = F.length(digits)

@@ -3,7 +3,7 @@
 Inputs are DataFrames of landed lines (``source, modified_at, line_no,
 line``) and the station registry (``station, feed_dir``), so the same jobs
 run over stored line tables, over text files read with
-:mod:`fumewatch.sources.text_files`, or inside a streaming micro-batch.
+:mod:`fumewatch.streaming.watch`, or inside a streaming micro-batch.
 
 Plans are one scan of the lines, a file-keyed join to the (small) table of
 station files, projections and filters; only the event-time gate and the
@@ -320,7 +320,7 @@ def decimal_readings(lines: DataFrame, root: str | None = None) -> DataFrame:
     version; any failure, short lines included, gives ``(0.0, 0)``."""
     preset = global_low_pollution_preset()
     visible = lines.where(~has_hidden_segment("source", root)) if root else lines.where(
-        ~F.col("source").rlike(r"/[_.][^/]*$") & ~F.col("source").rlike(r"/[_.][^/]*/"))
+        ~F.col("source").rlike(r"/[_.][^/]*\z") & ~F.col("source").rlike(r"/[_.][^/]*/"))
     parsed = parse_readings(visible, preset.layout)
     readings = default_malformed(parsed, preset.sentinel)
     return readings.select("source", "modified_at", "line_no", "co", "t", "sentinel")

@@ -17,7 +17,7 @@ def _as_col(c: Column | str) -> Column:
 
 def parent_dir(path: Column | str) -> Column:
     """Everything before the last ``/``."""
-    return F.regexp_extract(_as_col(path), r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(_as_col(path), r"(?s)^(.*)/[^/]*\z", 1)
 
 
 def file_name(path: Column | str) -> Column:
@@ -41,4 +41,4 @@ def has_hidden_segment(path: Column | str, below: str) -> Column:
 
 
 def strip_one_trailing_slash(path: Column | str) -> Column:
-    return F.regexp_replace(_as_col(path), r"/$", "")
+    return F.regexp_replace(_as_col(path), r"/\z", "")

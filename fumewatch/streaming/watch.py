@@ -39,7 +39,7 @@ def split_numbered_lines(text: Column) -> Column:
     """Array of ``(pos, line)`` structs for a whole file's text: lines end at
     ``\\n``; a final terminator does not start an empty line; an empty file
     has no lines."""
-    body = F.regexp_replace(text, r"\n$", "")
+    body = F.regexp_replace(text, r"\n\z", "")
     lines = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return lines
 

@@ -194,3 +194,12 @@ def test_fail_on_short_line_stops_the_job(spark):
     with pytest.raises(PySparkException) as err:
         checked.where(F.col("co") < 0).collect()
     assert "a.csv" in str(err.value) and "line_no=2" in str(err.value)
+
+
+def test_line_terminators_inside_tokens_are_bad(spark):
+    # Made-up lines carrying a stray carriage return or line separator.
+    df = spark.createDataFrame([("40,60\r",), ("40\r,60",), ("60,1.5 ",), ("42,\r",)], "line string")
+    ints = [r.error for r in parse_readings(df, CO_T_INT).collect()]
+    assert ints == ["bad_number", "bad_number", "bad_number", "bad_number"]
+    decimal = [r.error for r in parse_readings(df, T_CO_DECIMAL).collect()]
+    assert decimal == [None, "bad_number", "bad_number", "bad_number"]
