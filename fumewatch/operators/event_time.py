@@ -57,6 +57,29 @@ def prior_max_time(
     return joined.withColumn(out, F.greatest("_earlier_max", "_in_file_max")).drop("_earlier_max", "_in_file_max")
 
 
+def gate_station_files(good: DataFrame, station_files: DataFrame, t_col: str = "t") -> DataFrame:
+    """The late gate for untagged good readings and the station files that
+    read them, with one shuffle of the readings.
+
+    ``good`` holds parsed good readings keyed by ``source, modified_at,
+    line_no``; ``station_files`` lists ``station, source, modified_at``.
+    Everything station-level happens on the file table: per-file maxima, and
+    the scan over earlier files of each station.  The readings then meet that
+    table once, keyed by file, which also places each file's readings in one
+    partition for the in-file window.  Returns the readings tagged with each
+    reading station, ``prior_max_t`` and ``late``.
+    """
+    file_key = ["source", "modified_at"]
+    file_max = good.groupBy(*file_key).agg(F.max(t_col).alias("_file_max"))
+    files = station_files.join(file_max, file_key)
+    earlier = exclusive_running_max(files, ["station"], list(FILE_ORDER), "_file_max", "_earlier_max")
+    tagged = good.join(earlier.select("station", *file_key, "_earlier_max"), file_key)
+    in_file = Window.partitionBy("station", *file_key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.col("_earlier_max"), F.max(t_col).over(in_file))
+    with_prior = tagged.withColumn("prior_max_t", prior).drop("_earlier_max")
+    return with_prior.withColumn("late", F.coalesce(F.col(t_col) < F.col("prior_max_t"), F.lit(False)))
+
+
 def mark_late(readings: DataFrame, **kwargs) -> DataFrame:
     """Add ``prior_max_t`` and ``late`` (``t < prior_max_t``)."""
     with_prior = prior_max_time(readings, **kwargs)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fumewatch.operators.event_time import feed_watermarks, mark_late
+from fumewatch.operators.event_time import feed_watermarks, gate_station_files
 from fumewatch.operators.feeds import arrival_order, line_counts, union_feeds
 from fumewatch.operators.layouts import (
     CO_T_LONG,
@@ -47,7 +47,13 @@ from fumewatch.plans.alerts import (
     structured_alert_text,
 )
 from fumewatch.sources.paths import has_hidden_segment, is_visible_file
-from fumewatch.sources.registry import station_lines
+from fumewatch.sources.registry import (
+    feed_registry,
+    file_versions,
+    latest_versions,
+    station_files,
+    station_lines,
+)
 
 # ---------------------------------------------------------------------------
 # Parsing every row of a line table (no registry, every version)
@@ -98,9 +104,18 @@ def good_readings(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def gated_readings(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Good readings with ``prior_max_t`` and ``late`` from the event-time
-    gate (station arrival order ``modified_at, source, line_no``)."""
-    good = drop_malformed(event_time_readings(lines, registry))
-    return mark_late(good.select("station", "source", "modified_at", "line_no", "co", "t"))
+    gate (station arrival order ``modified_at, source, line_no``).
+
+    Lines are parsed and filtered before any shuffle; station resolution and
+    the cross-file scan run on the file table; the readings are shuffled
+    once, by file, to meet it.
+    """
+    preset = low_co_event_time_preset()
+    parsed = parse_readings(clean_lines(lines, preset.removes), preset.layout)
+    good = drop_malformed(parsed).select("source", "modified_at", "line_no", "co", "t")
+    files = station_files(latest_versions(file_versions(lines)), feed_registry(registry))
+    gated = gate_station_files(good, files)
+    return gated.select("station", "source", "modified_at", "line_no", "co", "t", "prior_max_t", "late")
 
 
 def low_co_event_time(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -159,7 +174,7 @@ def station_feed_health(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Per station: lines read, good, malformed, late and low-CO alerts."""
     parsed = event_time_readings(lines, registry)
     counts = line_counts(parsed).select("station", "lines", "good", "malformed")
-    gated = mark_late(drop_malformed(parsed).select("station", "source", "modified_at", "line_no", "co", "t"))
+    gated = gated_readings(lines, registry)
     alert = (~F.col("late")) & low_co_event_time_preset().pattern.condition
     late = gated.groupBy("station").agg(
         F.count(F.when(F.col("late"), 1)).alias("late"),
