@@ -135,10 +135,23 @@ def fail_on(df: DataFrame, condition: Column, message: Column) -> DataFrame:
     return df.where(F.when(condition, F.raise_error(message)).otherwise(F.lit(True)))
 
 
-def fail_on_short_line(df: DataFrame, id_cols: tuple[str, ...] = ("source", "line_no")) -> DataFrame:
+def fail_on_short_line(
+    df: DataFrame,
+    id_cols: tuple[str, ...] = ("source", "line_no"),
+    reader_col: str | None = None,
+) -> DataFrame:
     """Fail the job on a line that misses a field the layout needs; the
-    error names the line by ``id_cols``."""
+    error names the line by ``id_cols``.
+
+    ``reader_col`` names a column that comes from the side of a join that
+    decides whether the line is read at all (the reading station).  The check
+    then references both sides, so the optimiser cannot push it below that
+    join onto lines nobody reads.
+    """
     parts = [F.lit("line with too few fields:")]
     for name in id_cols:
         parts += [F.lit(f" {name}="), F.coalesce(F.col(name).cast("string"), F.lit("null"))]
-    return fail_on(df, F.col("error") == F.lit(SHORT_LINE), F.concat(*parts))
+    condition = F.col("error") == F.lit(SHORT_LINE)
+    if reader_col is not None:
+        condition = condition & F.col(reader_col).isNotNull()
+    return fail_on(df, condition, F.concat(*parts))

@@ -30,7 +30,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A line table (``co_lines``, ``interval_lines``, ``decimal_lines``)."""
-    return read_table(spark, tables_dir, name).select(*LINE_COLUMNS)
+    return spread_scan(read_table(spark, tables_dir, name).select(*LINE_COLUMNS))
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that splits into fewer tasks than the cluster has cores.
+
+    Parsing is the heavy per-row work and runs before any shuffle, so a table
+    stored as one unsplittable file would be parsed by one task.  Such a scan
+    is redistributed round-robin; a scan that already splits is left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def read_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +62,7 @@ def events_as_readings(events: DataFrame) -> DataFrame:
     as UTC in epoch milliseconds, rounded toward negative infinity.  Null
     inputs give null outputs.
     """
-    return events.select(
+    return spread_scan(events).select(
         "event_id",
         F.col("user_id").cast("string").alias("station"),
         F.col("value").cast("double").alias("co"),

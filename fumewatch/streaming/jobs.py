@@ -52,7 +52,7 @@ def directory_alert_stream(lines: DataFrame, station_feeds: DataFrame) -> DataFr
     a short line fails the stream."""
     preset = directory_alerts_preset()
     tagged = tag_stations(lines, station_feeds, "feed_station")
-    parsed = fail_on_short_line(parse_readings(tagged, preset.layout))
+    parsed = fail_on_short_line(parse_readings(tagged, preset.layout), reader_col="feed_station")
     readings = default_malformed(parsed.withColumn("station", F.col("feed_station")), preset.sentinel)
     alert_id = F.col("co").cast("bigint")
     return match(readings, preset.pattern).select(
