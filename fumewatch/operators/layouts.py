@@ -155,3 +155,21 @@ def fail_on_short_line(
     if reader_col is not None:
         condition = condition & F.col(reader_col).isNotNull()
     return fail_on(df, condition, F.concat(*parts))
+
+
+class ShortLineError(ValueError):
+    """A read line misses a field its job needs; the job produces nothing."""
+
+
+def require_no_short_lines(parsed: DataFrame, id_cols: tuple[str, ...] = ("source", "line_no")) -> None:
+    """Fail before any output when a read line is a ``short_line``.
+
+    A filter cannot promise evaluation order: the optimiser may combine it
+    with later filters and skip it on rows those reject.  This check is its
+    own bounded job (it stops at the first offending line) over exactly the
+    lines the job reads.
+    """
+    hit = parsed.where(F.col("error") == F.lit(SHORT_LINE)).select(*id_cols).limit(1).collect()
+    if hit:
+        where = ", ".join(f"{c}={hit[0][c]}" for c in id_cols)
+        raise ShortLineError(f"line with too few fields: {where}")

@@ -28,6 +28,7 @@ from fumewatch.operators.layouts import (
     fail_on_short_line,
     parse_readings,
     rejects,
+    require_no_short_lines,
 )
 from fumewatch.operators.patterns import as_match_record, match
 from fumewatch.plans.alerts import (
@@ -216,7 +217,9 @@ def high_co_per_station(lines: DataFrame, registry: DataFrame) -> DataFrame:
     0, or a good field 0 and no field 1, fails the job; bad numbers become
     the placeholder reading, which never alerts."""
     preset = high_co_per_station_preset()
-    parsed = fail_on_short_line(_station_parsed(lines, registry, preset, latest_only=True), reader_col="station")
+    parsed = _station_parsed(lines, registry, preset, latest_only=True)
+    require_no_short_lines(parsed)
+    parsed = fail_on_short_line(parsed, reader_col="station")
     readings = default_malformed(parsed, preset.sentinel)
     alerts = match(readings, preset.pattern)
     return alerts.select("station", "source", "line_no", "co",
@@ -234,7 +237,9 @@ def batch_pollution_alerts(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Pollution alerts (``co < 100``) from the latest version of each file;
     bad numbers dropped, a line with fewer than two fields fails the job."""
     preset = batch_pollution_preset()
-    parsed = fail_on_short_line(_bounded_pollution_parsed(lines, registry), reader_col="station")
+    parsed = _bounded_pollution_parsed(lines, registry)
+    require_no_short_lines(parsed)
+    parsed = fail_on_short_line(parsed, reader_col="station")
     alerts = match(drop_malformed(parsed), preset.pattern)
     return alerts.select("station", "source", "line_no", "co",
                          pollution_alert_text(F.col("station"), F.col("co")).alias("alert"))
@@ -255,6 +260,7 @@ def directory_readings(lines: DataFrame, registry: DataFrame, fail: bool = True)
     preset = directory_alerts_preset()
     parsed = _station_parsed(lines, registry, preset, latest_only=False, station_col="feed_station")
     if fail:
+        require_no_short_lines(parsed)
         parsed = fail_on_short_line(parsed, reader_col="feed_station")
     parsed = parsed.withColumn("station", F.col("feed_station"))
     return default_malformed(parsed, preset.sentinel)

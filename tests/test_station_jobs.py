@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from fumewatch.operators.layouts import ShortLineError
 from fumewatch.plans import jobs
 
 UTC = datetime.timezone.utc
@@ -111,5 +112,8 @@ def test_high_co_fails_on_lone_number(spark, landing):
                                   "source string, modified_at timestamp, line_no long, line string")
     # 60 at site-a, and 52, 53, 53 for each of the two site-b stations.
     assert jobs.high_co_per_station(lines, registry).count() == 1 + 3 * 2
-    with pytest.raises(PySparkException):
-        jobs.high_co_per_station(lines.unionByName(extra), registry).collect()
+    with pytest.raises(ShortLineError, match="f9.csv"):
+        jobs.high_co_per_station(lines.unionByName(extra), registry)
+    # The same line in a hidden upload is never read, so nothing fails.
+    hidden = extra.withColumn("source", F.lit("/landing/co-t/site-a/_tmp-f9.csv"))
+    assert jobs.high_co_per_station(lines.unionByName(hidden), registry).count() == 1 + 3 * 2
