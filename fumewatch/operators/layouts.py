@@ -91,13 +91,11 @@ def parse_readings(df: DataFrame, layout: Layout, line_col: str = "line") -> Dat
     good = error.isNull()
     co = F.when(good, F.col("_val_co").cast(layout.co_type)) if layout.reads("co") else F.lit(None)
     t = F.when(good, F.col("_val_t")) if layout.reads("t") else F.lit(None)
-    helper = ["_fields"] + [f"_{p}_{spec.name}" for spec in layout.fields for p in ("tok", "val")]
-    return (
-        staged.withColumn("error", error)
-        .withColumn("co", co.cast(layout.co_type))
-        .withColumn("t", t.cast("bigint"))
-        .drop(*helper)
-    )
+    kept = [c for c in df.columns if c not in ("co", "t", "error")]
+    result = F.struct(error.alias("error"), co.cast(layout.co_type).alias("co"), t.cast("bigint").alias("t"))
+    # One-row generator: later filters on co, t or error cannot be pushed
+    # below it, so the parse is evaluated once per line, not once per filter.
+    return staged.select(*kept, F.inline(F.array(result)))
 
 
 def drop_malformed(df: DataFrame) -> DataFrame:
