@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fumewatch.llm.best_fit_packing import end_of_text_id, pack_best_fit
 from fumewatch.llm.mixture_packing import pack_mixture
 from fumewatch.llm.token_counts import count_tokens
 
@@ -34,3 +35,9 @@ def mixture_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return count_tokens(_table(spark, folder, "documents"), tokenizer_definition(), limit=512)
+
+
+def best_fit_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed rows of 2048 token ids with segment bounds and positions."""
+    definition = tokenizer_definition()
+    return pack_best_fit(_table(spark, folder, "documents"), definition, end_of_text_id(definition))
