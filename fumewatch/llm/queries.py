@@ -7,13 +7,17 @@ Every function takes a session and the folder that holds the tables as
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fumewatch.llm.best_fit_packing import end_of_text_id, pack_best_fit
 from fumewatch.llm.mixture_packing import pack_mixture
+from fumewatch.llm.source_mixing import sampling_plan
 from fumewatch.llm.token_counts import count_tokens
+from fumewatch.llm.web_archives import read_archives, write_archives
+from fumewatch.session import checkpoint_dir
 
 
 def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = None) -> bytes:
@@ -41,3 +45,22 @@ def best_fit_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed rows of 2048 token ids with segment bounds and positions."""
     definition = tokenizer_definition()
     return pack_best_fit(_table(spark, folder, "documents"), definition, end_of_text_id(definition))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives in the checkpoint folder and report the records read back."""
+    path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(_table(spark, folder, "pages"), path)
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+    stored = F.col("record_type") == "response"
+    digest = F.when(stored, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1))
+    payload_bytes = F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes"))
+    return read_archives(spark, path).select(
+        page("record_id").alias("page_id"), payload_bytes.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"), "target_uri"
+    )
+
+
+def mixed_source_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 3, 1, 2 in turn and half as large again as the corpus, takes of each document."""
+    plan = sampling_plan(_table(spark, folder, "documents"), weights=(3, 1, 2), total=1.5, most=2.0)
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
