@@ -16,6 +16,7 @@ from fumewatch.llm.best_fit_packing import end_of_text_id, pack_best_fit
 from fumewatch.llm.mixture_packing import pack_mixture
 from fumewatch.llm.source_mixing import sampling_plan
 from fumewatch.llm.token_counts import count_tokens
+from fumewatch.llm.toxicity import score_toxicity, train_toxicity
 from fumewatch.llm.web_archives import read_archives, write_archives
 from fumewatch.session import checkpoint_dir
 
@@ -64,3 +65,12 @@ def mixed_source_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 3, 1, 2 in turn and half as large again as the corpus, takes of each document."""
     plan = sampling_plan(_table(spark, folder, "documents"), weights=(3, 1, 2), total=1.5, most=2.0)
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of all ids is held out from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    model = train_toxicity(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
