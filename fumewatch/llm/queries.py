@@ -12,11 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fumewatch.llm.ball_tree_search import exact_top_k
 from fumewatch.llm.best_fit_packing import end_of_text_id, pack_best_fit
 from fumewatch.llm.mixture_packing import pack_mixture
 from fumewatch.llm.source_mixing import sampling_plan
 from fumewatch.llm.token_counts import count_tokens
 from fumewatch.llm.toxicity import score_toxicity, train_toxicity
+from fumewatch.llm.vectors import usable_vectors
 from fumewatch.llm.web_archives import read_archives, write_archives
 from fumewatch.session import checkpoint_dir
 
@@ -74,3 +76,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = train_toxicity(docs, _table(spark, folder, "labels").filter(~held_out))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
+
+
+def exact_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the largest inner product for every fiftieth id, in 1/256 steps."""
+    steps = usable_vectors(_table(spark, folder, "embeddings")).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * 256).cast("double")))
+    return exact_top_k(steps, steps.filter("vec_id % 50 = 0"), k=5)
