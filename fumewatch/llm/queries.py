@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fumewatch.llm.ball_tree_search import exact_top_k
 from fumewatch.llm.best_fit_packing import end_of_text_id, pack_best_fit
+from fumewatch.llm.kmeans_tree_search import approximate_top_k
 from fumewatch.llm.mixture_packing import pack_mixture
 from fumewatch.llm.source_mixing import sampling_plan
 from fumewatch.llm.token_counts import count_tokens
@@ -82,3 +83,9 @@ def exact_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 vectors with the largest inner product for every fiftieth id, in 1/256 steps."""
     steps = usable_vectors(_table(spark, folder, "embeddings")).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * 256).cast("double")))
     return exact_top_k(steps, steps.filter("vec_id % 50 = 0"), k=5)
+
+
+def approximate_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 vectors with the largest inner product for every twentieth id."""
+    vectors = usable_vectors(_table(spark, folder, "embeddings"), nonzero=True)
+    return approximate_top_k(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
