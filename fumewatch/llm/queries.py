@@ -16,6 +16,7 @@ from fumewatch.llm.ball_tree_search import exact_top_k
 from fumewatch.llm.best_fit_packing import end_of_text_id, pack_best_fit
 from fumewatch.llm.kmeans_tree_search import approximate_top_k
 from fumewatch.llm.mixture_packing import pack_mixture
+from fumewatch.llm.secrets import KNOWN, find_secrets
 from fumewatch.llm.source_mixing import sampling_plan
 from fumewatch.llm.token_counts import count_tokens
 from fumewatch.llm.toxicity import score_toxicity, train_toxicity
@@ -89,3 +90,12 @@ def approximate_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """About the 20 vectors with the largest inner product for every twentieth id."""
     vectors = usable_vectors(_table(spark, folder, "embeddings"), nonzero=True)
     return approximate_top_k(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, a digest of their spans, and all spans."""
+    checkpoint_dir(spark)
+    found = find_secrets(_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *(count(kind) for kind, _, _ in KNOWN), F.sha2(listed("known"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
