@@ -16,6 +16,7 @@ from fumewatch.llm.ball_tree_search import exact_top_k
 from fumewatch.llm.best_fit_packing import end_of_text_id, pack_best_fit
 from fumewatch.llm.kmeans_tree_search import approximate_top_k
 from fumewatch.llm.mixture_packing import pack_mixture
+from fumewatch.llm.near_duplicates import near_duplicate_classes
 from fumewatch.llm.secrets import KNOWN, find_secrets
 from fumewatch.llm.source_mixing import sampling_plan
 from fumewatch.llm.token_counts import count_tokens
@@ -99,3 +100,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *(count(kind) for kind, _, _ in KNOWN), F.sha2(listed("known"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document: five-word shingles, weighted similarity of 0.8 or more."""
+    return near_duplicate_classes(_table(spark, folder, "documents"), threshold=0.8)
