@@ -9,9 +9,10 @@ all samples of a band share a bucket.  Bucket mates are candidates only:
 the weighted Jaccard similarity of their whole texts decides, and the
 classes are the connected components of the links it leaves.
 
-No step lists all pairs of a bucket.  Equal texts are one node from the start.
-In each bucket, the texts are compared with two of them as pivots; those that
-are like neither go on to the next round with new pivots, until none are left.
+Every two different texts of a bucket are compared, and equal texts are one.
+The pairs of small buckets are gathered, so that texts that share several
+buckets are compared once.  Large buckets are split into blocks whose texts are
+compared by matrix products inside a task, which returns one link per text.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fumewatch.llm.components import connected_components
@@ -32,6 +33,8 @@ BANDS, BAND_SAMPLES = 9, 4
 # Word frequencies are counted by hash, in a table of fixed size.
 WORD_SLOTS = 1 << 18
 VARIATES = 1 << 16
+# Buckets up to SMALL texts are compared pair by pair, larger ones in blocks.
+SMALL, BLOCK_TEXTS, BLOCK_SHINGLES = 8, 512, 4096
 
 
 def text_key(column: str = "text") -> Column:
@@ -82,7 +85,8 @@ class Shingles:
         row, value, mean = row[order], value[order], ((rare[start + length] - rare[start]) / np.maximum(length, 1))[order]
         first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (value[1:] != value[:-1]))[: len(row)])
         self.row, self.shingle = row[first], value[first]
-        self.weight = (mean[first] * np.diff(np.append(first, len(row)))).astype(np.float32)
+        self.times = np.diff(np.append(first, len(row)))
+        self.weight = (mean[first] * self.times).astype(np.float32)
 
 
 _RANDOM = np.random.default_rng(20)
@@ -145,6 +149,29 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     null texts and texts without any letter or digit are in no class but their
     own id's.  A null id stays null and never names a class that has others.
     """
+    rows, texts = _classified_texts(docs, threshold)
+    found = rows.select("doc_id", F.when(F.col("some"), F.col("key")).alias("key")).join(texts, "key", "left")
+    return found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
+
+
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One document of each class, with all its columns: the one with the smallest id.
+
+    Texts without any letter or digit all stay.  Rows that repeat both id and
+    text stay once.
+    """
+    texts = _classified_texts(docs, threshold)[1].select(F.col("key").alias("_key"), F.col("least").alias("_least"), F.col("stays").alias("_stays"))
+    rows = docs.withColumn("_key", text_key()).join(texts, "_key", "left")
+    kept = rows.filter(F.col("_stays").isNull() | (F.col("_stays") & F.col("doc_id").eqNullSafe(F.col("_least"))))
+    return kept.withColumn("_copy", F.row_number().over(Window.partitionBy("_key", "doc_id").orderBy(F.lit(0)))).filter("_copy = 1").select(*docs.columns)
+
+
+def _classified_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """All rows with the key of their text, and the class of each different text.
+
+    ``least`` is the smallest id with that text, ``stays`` marks the text that
+    has the smallest id of its class.
+    """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -160,40 +187,64 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     id_type = texts.schema["doc_id"].dataType.simpleString()
     rows = texts.select("doc_id", text_key().alias("key"), "text").mapInArrow(sketch, f"doc_id {id_type}, key binary, some boolean, bands array<long>").checkpoint()
     members = rows.filter("some").groupBy("key").agg(F.any_value("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
-    links = _verified_links(members, texts, rarity, threshold)
-
-    roots = connected_components(links).toDF("key", "root")
+    roots = connected_components(_verified_links(members, texts, rarity, threshold)).toDF("key", "root")
     named = rows.filter("some").groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).join(roots, "key", "left")
-    named = named.withColumn("root", F.coalesce("root", "key"))
-    classes = named.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("n").alias("class_size"))
-    of_key = named.join(classes, "root").select("key", "class_id", "class_size")
-    found = rows.select("doc_id", F.when(F.col("some"), F.col("key")).alias("key")).join(of_key, "key", "left")
-    return found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
+    named = named.withColumn("root", F.coalesce("root", "key")).checkpoint()
+    first = F.min(F.struct(F.col("least").isNull(), "least", "key"))["key"]
+    classes = named.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("n").alias("class_size"), first.alias("first"))
+    return rows, named.join(classes, "root").select("key", "class_id", "class_size", "least", (F.col("key") == F.col("first")).alias("stays"))
+
+
+def _block_links(texts: pa.Array, rarity: np.ndarray, threshold: float) -> np.ndarray:
+    """For each text, the first text that it is linked to, directly or through others of the block."""
+    shingles, n = Shingles(texts, rarity), len(texts)
+    # A shingle that occurs twice counts as two, so that shared weight is a plain product.
+    row, times = np.repeat(shingles.row, shingles.times), shingles.times
+    level = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    unit = mix64(np.repeat(shingles.shingle, times) + level.astype(np.uint64))
+    weight = np.repeat(shingles.weight / times, times)
+    total = np.bincount(row, weight, n)
+    _, column, seen = np.unique(unit, return_inverse=True, return_counts=True)
+    several = seen > 1
+    number = np.cumsum(several) - 1
+    kept = several[column]
+    row, column, weight = row[kept], number[column[kept]], np.sqrt(weight[kept])
+    order = np.argsort(column, kind="stable")
+    row, column, weight = row[order], column[order], weight[order]
+    shared = np.zeros((n, n), np.float32)
+    for start in range(0, int(several.sum()), BLOCK_SHINGLES):
+        lo, hi = np.searchsorted(column, [start, start + BLOCK_SHINGLES])
+        part = np.zeros((n, BLOCK_SHINGLES), np.float32)
+        part[row[lo:hi], column[lo:hi] - start] = weight[lo:hi]
+        shared += part @ part.T
+    alike = shared >= threshold * (total[:, None] + total - shared) - 1e-3
+    np.fill_diagonal(alike, True)
+    first = np.arange(n)
+    while True:
+        least = np.where(alike, first, n).min(1)
+        if (least == first).all():
+            return first
+        first = least
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
-    """Links between texts that share a bucket and are similar, enough of them to connect each class."""
-
-    def with_pivots(members: DataFrame) -> DataFrame:
-        pivots = members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-        return members.join(pivots, "band").checkpoint()
-
-    waiting = with_pivots(members)
-    wanted = waiting.select("key").distinct()
-    staged = texts.withColumn("key", text_key()).join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("key", "text").checkpoint()
-    tested = None
-    while not waiting.isEmpty():
-        pairs = waiting.select("key", F.explode(F.array("low", "high")).alias("pivot")).filter("key <> pivot")
-        pairs = pairs.select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        now = similar_texts(pairs, staged, rarity, threshold).checkpoint()
-        tested = now if tested is None else tested.union(now)
-        # Pivots have met all others of their bucket; what is like a pivot is connected through it.
-        alike = tested.filter("alike").select("a", "b")
-        rest = waiting.filter("key <> low and key <> high")
-        for pivot in ("low", "high"):
-            met = (F.least("key", pivot) == F.col("a")) & (F.greatest("key", pivot) == F.col("b"))
-            rest = rest.join(alike, met, "left_anti")
-        waiting = with_pivots(rest.select("band", "key"))
-    return tested.filter("alike").select("a", "b") if tested is not None else waiting.select(F.col("key").alias("a"), F.col("key").alias("b"))
+    """Links (a, b) that connect the texts which share a bucket and are similar."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        first = _block_links(block["text"].combine_chunks(), rarity.value, threshold)
+        linked = np.flatnonzero(first != np.arange(len(first)))
+        return pa.table({"a": block["key"].take(pa.array(linked)), "b": block["key"].take(pa.array(first[linked]))})
+
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = members.join(sizes, "band").checkpoint()
+    staged = texts.withColumn("key", text_key()).join(shared.select("key").distinct(), "key", "left_semi")
+    staged = staged.groupBy("key").agg(F.any_value("text").alias("text")).checkpoint()
+
+    mates = shared.filter(F.col("n") <= SMALL).groupBy("band").agg(F.collect_list("key").alias("keys"))
+    pairs = mates.select(F.explode("keys").alias("a"), "keys").select("a", F.explode("keys").alias("b")).filter("a < b").distinct()
+    near = similar_texts(pairs, staged, rarity, threshold).filter("alike").select("a", "b")
+
+    chunks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    large = shared.filter(F.col("n") > SMALL).select("band", "key", F.pmod(F.xxhash64("key"), chunks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("other"))
+    blocks = large.select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).join(staged, "key")
+    return near.union(blocks.groupBy("band", "i", "j").applyInArrow(compare, "a binary, b binary"))
