@@ -92,7 +92,7 @@ class Schedule:
             for s, n in take.items():
                 sent[s] += n
                 left[s] -= n
-        self.starts, self.takes = np.array(starts, np.int64).reshape(len(starts), -1), np.array(takes, np.int64).reshape(len(starts), -1)
+        self.starts, self.takes = (np.array(x, np.int64).reshape(len(x), len(left)) for x in (starts, takes))
         self.rounds, self.bases = np.array(rounds, np.int64), np.array(bases, np.int64)
 
     def _sent(self, phase: int, turns: np.ndarray) -> np.ndarray:

@@ -48,7 +48,9 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _battery(token: Column) -> Column:
     """Evidence against ordinary writing, -log10 of a probability; 0 if the string is not random."""
-    base = F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^[A-Z2-7]+$"), 32).otherwise(64)
+    base = F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^[A-Z2-7]+$"), 32)
+    # Base 64 of this length has letters of both cases; other strings have no known encoding and no evidence.
+    base = base.when(token.rlike("[a-z]") & token.rlike("[A-Z]"), 64)
     plain = F.when(base == 16, F.lower(token)).otherwise(F.translate(token, "-_", "+/"))
     alphabet = F.when(base == 16, ALPHABETS[16]).when(base == 32, ALPHABETS[32]).otherwise(ALPHABETS[64])
     n, k = F.char_length(token).cast("double"), base.cast("double")
