@@ -28,7 +28,7 @@ def split_fields(line: Column | str, delimiter: str = ",") -> Column:
         raise ValueError("the delimiter must be a single character")
     line = _as_col(line)
     d = re.escape(delimiter)
-    stripped = F.regexp_replace(line, f"{d}+\\z", "")
+    stripped = F.rtrim(line, F.lit(delimiter))
     return (
         F.when((line != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, d, -1))

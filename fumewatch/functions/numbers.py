@@ -47,14 +47,15 @@ NON_ASCII_DIGITS, ASCII_DIGITS_FOR = _non_ascii_bmp_digits()
 # One or more decimal digits of the BMP, optionally signed.
 INTEGER_TOKEN = r"^[+-]?[\p{Nd}&&[\x{0}-\x{FFFF}]]+\z"
 
-# The grammar of Double.parseDouble after trimming.
+# The grammar of Double.parseDouble after trimming. Possessive repeats keep the
+# time linear in the length of the token.
 DECIMAL_TOKEN = (
-    r"^[+-]?(?:NaN|Infinity|(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)\z"
+    r"^[+-]?(?:NaN|Infinity|(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+    r"|0[xX](?:[0-9a-fA-F]++\.?|[0-9a-fA-F]*+\.[0-9a-fA-F]++)[pP][+-]?[0-9]++)[fFdD]?)\z"
 )
 
 # Characters the JVM trims from a decimal token: U+0000 to U+0020.
-_JVM_TRIM = r"^[\x{0}-\x{20}]+|[\x{0}-\x{20}]+\z"
+_JVM_TRIM = "".join(map(chr, range(0x21)))
 
 _INT_TYPES = {32: "int", 64: "bigint"}
 
@@ -76,7 +77,7 @@ def parse_integer(token: Column | str, bits: int = 64) -> Column:
 
 
 def trim_control(token: Column | str) -> Column:
-    return F.regexp_replace(_as_col(token), _JVM_TRIM, "")
+    return F.btrim(_as_col(token), F.lit(_JVM_TRIM))
 
 
 def is_decimal_token(token: Column | str) -> Column:

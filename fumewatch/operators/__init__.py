@@ -17,7 +17,6 @@ from fumewatch.operators.layouts import (
     clean_pattern,
     default_malformed,
     drop_malformed,
-    fail_on,
     fail_on_short_line,
     parse_readings,
     rejects,
@@ -55,7 +54,6 @@ __all__ = [
     "drop_late",
     "drop_malformed",
     "exclusive_running_max",
-    "fail_on",
     "fail_on_short_line",
     "feed_watermarks",
     "line_counts",

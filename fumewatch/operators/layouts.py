@@ -123,51 +123,20 @@ def default_malformed(df: DataFrame, sentinel: dict[str, object]) -> DataFrame:
     return out.withColumn("sentinel", bad)
 
 
-def fail_on(df: DataFrame, condition: Column, message: Column) -> DataFrame:
-    """Fail the job when any row meets ``condition``.
-
-    The check is a filter, so it sits on the row path and fires for every row
-    that reaches it, whatever columns later steps keep; place it before any
-    other filter so that optimisation cannot skip it.
-    """
-    return df.where(F.when(condition, F.raise_error(message)).otherwise(F.lit(True)))
-
-
 def fail_on_short_line(
     df: DataFrame,
     id_cols: tuple[str, ...] = ("source", "line_no"),
-    reader_col: str | None = None,
 ) -> DataFrame:
     """Fail the job on a line that misses a field the layout needs; the
     error names the line by ``id_cols``.
 
-    ``reader_col`` names a column that comes from the side of a join that
-    decides whether the line is read at all (the reading station).  The check
-    then references both sides, so the optimiser cannot push it below that
-    join onto lines nobody reads.
+    The parsed columns leave the check through a one-row generator.  Filters
+    on them cannot move below it, so every line that is read is checked in the
+    same pass, whatever later steps reject.
     """
     parts = [F.lit("line with too few fields:")]
     for name in id_cols:
         parts += [F.lit(f" {name}="), F.coalesce(F.col(name).cast("string"), F.lit("null"))]
-    condition = F.col("error") == F.lit(SHORT_LINE)
-    if reader_col is not None:
-        condition = condition & F.col(reader_col).isNotNull()
-    return fail_on(df, condition, F.concat(*parts))
-
-
-class ShortLineError(ValueError):
-    """A read line misses a field its job needs; the job produces nothing."""
-
-
-def require_no_short_lines(parsed: DataFrame, id_cols: tuple[str, ...] = ("source", "line_no")) -> None:
-    """Fail before any output when a read line is a ``short_line``.
-
-    A filter cannot promise evaluation order: the optimiser may combine it
-    with later filters and skip it on rows those reject.  This check is its
-    own bounded job (it stops at the first offending line) over exactly the
-    lines the job reads.
-    """
-    hit = parsed.where(F.col("error") == F.lit(SHORT_LINE)).select(*id_cols).limit(1).collect()
-    if hit:
-        where = ", ".join(f"{c}={hit[0][c]}" for c in id_cols)
-        raise ShortLineError(f"line with too few fields: {where}")
+    parsed = F.struct("error", "co", "t")
+    checked = F.when(F.col("error") == SHORT_LINE, F.raise_error(F.concat(*parts))).otherwise(parsed)
+    return df.select(*(c for c in df.columns if c not in ("error", "co", "t")), F.inline(F.array(checked)))

@@ -63,10 +63,15 @@ def exclusive_running_max(
     n_ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` over the earlier rows of the same
-    ``keys`` in ``order`` (null when there is none)."""
+    ``keys`` in ``order`` (null when there is none).  Rows that tie in
+    ``order`` are not earlier than each other; they always share a range."""
     ranged = _ranged(df, keys, order, n_ranges)
     local_w = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max(value).over(local_w))
+    ties = Window.partitionBy(*keys, _RANGE, *order)
+    local = ranged.withColumn("_row_max", F.max(value).over(local_w))
+    # The running maximum only grows, so the first of the tied rows has the smallest, or none.
+    first_of_ties = F.when(F.count("_row_max").over(ties) == F.count(F.lit(1)).over(ties), F.min("_row_max").over(ties))
+    local = local.withColumn("_local_max", first_of_ties).drop("_row_max")
     summary = ranged.groupBy(*keys, _RANGE).agg(F.max(value).alias("_range_max"))
     carry_w = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.withColumn("_carry_max", F.max("_range_max").over(carry_w)).drop("_range_max")

@@ -22,7 +22,6 @@ from fumewatch.operators.layouts import (
     fail_on_short_line,
     parse_readings,
     rejects,
-    require_no_short_lines,
 )
 from fumewatch.operators.ordered import exclusive_running_max, sequence_number
 from fumewatch.operators.patterns import match
@@ -93,7 +92,6 @@ def high_co_alerts(feed: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     """``co > 50`` on a real station; short lines fail the job."""
     preset = high_co_per_station_preset()
     parsed = parse_readings(feed, preset.layout)
-    require_no_short_lines(parsed, tuple(id_cols))
     parsed = fail_on_short_line(parsed, tuple(id_cols))
     alerts = match(default_malformed(parsed, preset.sentinel), preset.pattern)
     return alerts.withColumn("alert", station_alert_text(F.col("co"), F.col("station")))
@@ -103,7 +101,6 @@ def pollution_alerts(feed: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     """``co < 100`` from field 1; bad numbers dropped, short lines fail."""
     preset = batch_pollution_preset()
     parsed = parse_readings(feed, preset.layout)
-    require_no_short_lines(parsed, tuple(id_cols))
     parsed = fail_on_short_line(parsed, tuple(id_cols))
     alerts = match(drop_malformed(parsed), preset.pattern)
     return alerts.withColumn("alert", pollution_alert_text(F.col("station"), F.col("co")))
@@ -113,7 +110,6 @@ def structured_alerts(feed: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     """``Alert{id=<co>}`` below 120; placeholders (station '') alert too."""
     preset = directory_alerts_preset()
     parsed = parse_readings(feed, preset.layout)
-    require_no_short_lines(parsed, tuple(id_cols))
     parsed = fail_on_short_line(parsed, tuple(id_cols))
     alerts = match(default_malformed(parsed, preset.sentinel), preset.pattern)
     alert_id = F.col("co").cast("bigint")

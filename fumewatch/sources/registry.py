@@ -8,12 +8,10 @@ feed directory are never read.  Repeated registry rows count once, and a
 directory registered to two stations is read by both, so each of its lines
 belongs to two stations.
 
-Resolution happens at the file level, never per line: the distinct file
-versions of a line table (a partial aggregate, far smaller than the lines) are
-joined to the registry, and lines then join that file table on
-``(source, modified_at)``.  The big join is therefore keyed by file - files
-are bounded in size - so a station holding a third of all lines does not
-become one hot join key.
+A line's directory is part of its row, so lines join the registry directly.
+The registry is broadcast after a check of its size, and so are the few file
+versions that a newer one replaced: lines are tagged where they are read,
+without a shuffle, however many of them one station has.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fumewatch.sources.paths import is_visible_file, parent_dir, strip_one_trailing_slash
+from fumewatch.sources.sinks import sized_broadcast
 
 
 def feed_registry(station_feeds: DataFrame) -> DataFrame:
@@ -64,8 +63,13 @@ def station_lines(
     bounded read of the current files; otherwise every landed version counts
     in full, the view of a watcher that re-reads rewritten files.
     """
-    versions = file_versions(lines)
+    # Each line finds its station by its own directory, so with a registry of
+    # checked size no line is shuffled.
+    registry = sized_broadcast(feed_registry(station_feeds)).withColumnRenamed("feed_dir", "_dir").withColumnRenamed("station", station_col)
     if latest_only:
-        versions = latest_versions(versions)
-    files = station_files(versions, feed_registry(station_feeds), station_col)
-    return lines.join(files, ["source", "modified_at"])
+        versions = file_versions(lines)
+        newest = versions.groupBy("source").agg(F.max("modified_at").alias("_newest"))
+        old = versions.join(newest, "source").where("modified_at < _newest").select("source", "modified_at")
+        lines = lines.join(sized_broadcast(old), ["source", "modified_at"], "left_anti")
+    visible = lines.where(is_visible_file("source")).withColumn("_dir", parent_dir("source"))
+    return visible.join(registry, "_dir").drop("_dir")

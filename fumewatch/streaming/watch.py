@@ -24,8 +24,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Late files may land long after newer ones; never ignore them for age.
-DEFAULT_MAX_FILE_AGE = "3650d"
+# Late files may land long after newer ones; never ignore them for age.  A
+# thousand years is more than lies between any file and the epoch.
+DEFAULT_MAX_FILE_AGE = "365000d"
+
+
+def decoded_path(path: Column) -> Column:
+    """The path as it is in the file system; the metadata column is URL-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def strip_prefix(prefix: str) -> Callable[[Column], Column]:
@@ -46,7 +52,7 @@ def split_numbered_lines(text: Column) -> Column:
 
 def landed_lines(files: DataFrame, source_of: Callable[[Column], Column] | None = None) -> DataFrame:
     """Whole-file rows (``value`` + ``_metadata``) to numbered lines."""
-    path = F.col("_metadata.file_path")
+    path = decoded_path(F.col("_metadata.file_path"))
     source = source_of(path) if source_of else path
     per_file = files.select(
         source.alias("source"),

@@ -48,3 +48,12 @@ def test_sequence_number(spark, n_ranges):
         counters[key] = counters.get(key, 0) + 1
         expected[i] = counters[key]
     assert {r.i: r.n for r in got} == expected
+
+
+def test_tied_rows_are_not_earlier_than_each_other(spark):
+    rows = [("a", 1, 5), ("a", 2, 9), ("a", 2, 3), ("a", 3, 4), ("b", 1, 7), ("b", 1, 8)]
+    for n in (1, 4):
+        df = spark.createDataFrame(rows, "k string, seq long, t long").repartition(n)
+        got = exclusive_running_max(df, ["k"], ["seq"], "t", "prior", n_ranges=n)
+        assert {tuple(r) for r in got.select("k", "seq", "t", "prior").collect()} == {
+            ("a", 1, 5, None), ("a", 2, 9, 5), ("a", 2, 3, 5), ("a", 3, 4, 9), ("b", 1, 7, None), ("b", 1, 8, None)}

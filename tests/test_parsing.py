@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import struct
+import time
 
 import pytest
 from pyspark.errors import PySparkException
@@ -203,3 +204,12 @@ def test_line_terminators_inside_tokens_are_bad(spark):
     assert ints == ["bad_number", "bad_number", "bad_number", "bad_number"]
     decimal = [r.error for r in parse_readings(df, T_CO_DECIMAL).collect()]
     assert decimal == [None, "bad_number", "bad_number", "bad_number"]
+
+
+def test_long_tokens_parse_in_linear_time(spark):
+    # Made-up lines that once took time with the square of their length.
+    lines = ["9" * 20_000 + "x,1", "1,2" + "," * 20_000 + "x", "1," + " " * 20_000 + "x"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    started = time.monotonic()
+    assert [r.error for r in parse_readings(df, T_CO_DECIMAL).collect()].count(None) <= 1
+    assert time.monotonic() - started < 5

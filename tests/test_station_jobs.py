@@ -12,7 +12,6 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fumewatch.operators.layouts import ShortLineError
 from fumewatch.plans import jobs
 
 UTC = datetime.timezone.utc
@@ -112,8 +111,23 @@ def test_high_co_fails_on_lone_number(spark, landing):
                                   "source string, modified_at timestamp, line_no long, line string")
     # 60 at site-a, and 52, 53, 53 for each of the two site-b stations.
     assert jobs.high_co_per_station(lines, registry).count() == 1 + 3 * 2
-    with pytest.raises(ShortLineError, match="f9.csv"):
-        jobs.high_co_per_station(lines.unionByName(extra), registry)
+    with pytest.raises(Exception, match="f9.csv"):
+        jobs.high_co_per_station(lines.unionByName(extra), registry).collect()
     # The same line in a hidden upload is never read, so nothing fails.
     hidden = extra.withColumn("source", F.lit("/landing/co-t/site-a/_tmp-f9.csv"))
     assert jobs.high_co_per_station(lines.unionByName(hidden), registry).count() == 1 + 3 * 2
+
+
+def test_short_line_below_the_threshold_still_fails(spark, landing):
+    lines, registry = landing
+    # A made-up truncated line whose reading would not alert.
+    extra = spark.createDataFrame([("/landing/co-t/site-a/f9.csv", ts(5), 1, "7")],
+                                  "source string, modified_at timestamp, line_no long, line string")
+    with pytest.raises(Exception, match="f9.csv"):
+        jobs.high_co_per_station(lines.unionByName(extra), registry).select("station").collect()
+
+
+def test_stateless_jobs_do_not_shuffle_lines(landing):
+    plan = jobs.monitor_readings(*landing)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert "hashpartitioning(source" not in plan

@@ -57,3 +57,21 @@ def test_stream_alerts_equal_batch(spark):
     assert streamed == batch == [("S1", 1, 40, "Alert{id=40}"), ("S1", 3, 0, "Alert{id=0}"),
                                  ("S2", 1, 119, "Alert{id=119}")]
     assert spark.read.parquet(out).where(F.col("source").contains("archive")).count() == 0
+
+
+def test_watcher_reads_odd_directories_and_old_files(spark, tmp_path):
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+
+    def land(folder, name, modified):
+        (tmp_path / "in" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / folder / name).write_text("1,2\n")
+        os.utime(tmp_path / "in" / folder / name, (modified, modified))
+
+    land("site 1", "a.csv", 1_700_000_000)
+    land("site%2+b", "a.csv", 1_700_000_000)
+    stream = watch_lines(spark, str(tmp_path / "in"), source_of=strip_prefix(f"file:{tmp_path}/in"))
+    streams.start_appending(stream, out, chk).awaitTermination()
+    land("site 1", "late.csv", 0)  # dated 1970, landed last
+    streams.start_appending(stream, out, chk).awaitTermination()
+    got = sorted(r.source for r in spark.read.parquet(out).collect())
+    assert got == ["/site 1/a.csv", "/site 1/late.csv", "/site%2+b/a.csv"]
