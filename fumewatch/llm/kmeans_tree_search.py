@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fumewatch.llm.vectors import FOUND, TopK, matrix, merged
 from fumewatch.session import checkpoint_dir
 
-SAMPLE_ROWS, BRANCHES, LEAF_SAMPLE, MAX_LEAVES = 16_384, 8, 16, 1024
+SAMPLE_ROWS, BRANCHES, LEAF_SAMPLE, MAX_LEAVES = 16_384, 8, 16, 128
 CALIBRATION_QUERIES = 200
 CHUNK_ROWS, BLOCK_QUERIES = 8192, 8192
 
