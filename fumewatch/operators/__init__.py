@@ -2,7 +2,7 @@
 event time.  Each is a ``DataFrame -> DataFrame`` function usable on batch
 and streaming frames alike (ordered scans are batch-only)."""
 
-from fumewatch.operators.event_time import drop_late, feed_watermarks, mark_late, prior_max_time
+from fumewatch.operators.event_time import feed_watermarks, gate_station_files
 from fumewatch.operators.feeds import arrival_order, connect_feeds, line_counts, union_feeds
 from fumewatch.operators.layouts import (
     CO_T_INT,
@@ -51,16 +51,14 @@ __all__ = [
     "clean_pattern",
     "connect_feeds",
     "default_malformed",
-    "drop_late",
     "drop_malformed",
     "exclusive_running_max",
     "fail_on_short_line",
     "feed_watermarks",
+    "gate_station_files",
     "line_counts",
-    "mark_late",
     "match",
     "parse_readings",
-    "prior_max_time",
     "process_matches",
     "rejects",
     "select_matches",

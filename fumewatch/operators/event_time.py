@@ -18,13 +18,11 @@ boundaries (files are bounded in size, stations are not):
   largest ``t`` of all earlier files of the station;
 * the two meet in one join keyed by file.
 
-The streaming form of the gate is in :mod:`fumewatch.streaming.jobs`.
+The streaming form of the gate is in :mod:`fumewatch.streaming.gate`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,31 +31,7 @@ from fumewatch.operators.ordered import exclusive_running_max
 FILE_ORDER = ("modified_at", "source")
 
 
-def prior_max_time(
-    readings: DataFrame,
-    station_col: str = "station",
-    file_cols: Sequence[str] = FILE_ORDER,
-    line_col: str = "line_no",
-    t_col: str = "t",
-    out: str = "prior_max_t",
-) -> DataFrame:
-    """Add ``out``: the largest ``t`` among readings before each reading in
-    its station's arrival order (null for a station's first reading).
-
-    ``readings`` must hold good readings only; every row takes part.
-    """
-    file_key = [station_col, *file_cols]
-    in_file = Window.partitionBy(*file_key).orderBy(line_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = readings.withColumn("_in_file_max", F.max(t_col).over(in_file))
-    files = readings.groupBy(*file_key).agg(F.max(t_col).alias("_file_max"))
-    earlier_files = exclusive_running_max(files, [station_col], list(file_cols), "_file_max", "_earlier_max")
-    carry = earlier_files.select(*[F.col(c).alias(f"_f_{c}") for c in file_key], "_earlier_max")
-    on = [F.col(c) == F.col(f"_f_{c}") for c in file_key]
-    joined = local.join(carry, on, "left").drop(*[f"_f_{c}" for c in file_key])
-    return joined.withColumn(out, F.greatest("_earlier_max", "_in_file_max")).drop("_earlier_max", "_in_file_max")
-
-
-def gate_station_files(good: DataFrame, station_files: DataFrame, t_col: str = "t") -> DataFrame:
+def gate_station_files(good: DataFrame, station_files: DataFrame, t_col: str = "t", seen: DataFrame | None = None) -> DataFrame:
     """The late gate for untagged good readings and the station files that
     read them, with one shuffle of the readings.
 
@@ -66,33 +40,25 @@ def gate_station_files(good: DataFrame, station_files: DataFrame, t_col: str = "
     Everything station-level happens on the file table: per-file maxima, and
     the scan over earlier files of each station.  The readings then meet that
     table once, keyed by file, which also places each file's readings in one
-    partition for the in-file window.  Returns the readings tagged with each
-    reading station, ``prior_max_t`` and ``late``.
+    partition for the in-file window.  ``seen`` (``station, max_t``) carries the
+    largest times of files read before these.  Returns the readings tagged with
+    each reading station, ``earlier_max_t`` over earlier files, ``prior_max_t``
+    over all earlier lines, and ``late``.
     """
     file_key = ["source", "modified_at"]
     file_max = good.groupBy(*file_key).agg(F.max(t_col).alias("_file_max"))
     files = station_files.join(file_max, file_key)
     earlier = exclusive_running_max(files, ["station"], list(FILE_ORDER), "_file_max", "_earlier_max")
-    tagged = good.join(earlier.select("station", *file_key, "_earlier_max"), file_key)
+    if seen is not None:
+        before = seen.select("station", F.col("max_t").alias("_seen_max"))
+        earlier = earlier.join(before, "station", "left").withColumn("_earlier_max", F.greatest("_earlier_max", "_seen_max"))
+    tagged = good.join(earlier.select("station", *file_key, F.col("_earlier_max").alias("earlier_max_t")), file_key)
     in_file = Window.partitionBy("station", *file_key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.greatest(F.col("_earlier_max"), F.max(t_col).over(in_file))
-    with_prior = tagged.withColumn("prior_max_t", prior).drop("_earlier_max")
+    prior = F.greatest(F.col("earlier_max_t"), F.max(t_col).over(in_file))
+    with_prior = tagged.withColumn("prior_max_t", prior)
     return with_prior.withColumn("late", F.coalesce(F.col(t_col) < F.col("prior_max_t"), F.lit(False)))
 
 
-def mark_late(readings: DataFrame, **kwargs) -> DataFrame:
-    """Add ``prior_max_t`` and ``late`` (``t < prior_max_t``)."""
-    with_prior = prior_max_time(readings, **kwargs)
-    t_col = kwargs.get("t_col", "t")
-    late = F.coalesce(F.col(t_col) < F.col("prior_max_t"), F.lit(False))
-    return with_prior.withColumn("late", late)
-
-
-def drop_late(readings: DataFrame, **kwargs) -> DataFrame:
-    """The event-time gate: keep readings that are not late."""
-    return mark_late(readings, **kwargs).where(~F.col("late"))
-
-
 def feed_watermarks(readings: DataFrame, station_col: str = "station", t_col: str = "t") -> DataFrame:
     """Each feed's final watermark (largest ``t`` minus 1 ms) and the merged
     watermark, the minimum over the feeds, as a merge of feeds holds the

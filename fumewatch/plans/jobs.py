@@ -12,7 +12,7 @@ per-station reports shuffle, and those shuffle by file or aggregate first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fumewatch.operators.event_time import feed_watermarks, gate_station_files
@@ -46,7 +46,7 @@ from fumewatch.plans.alerts import (
     station_alert_text,
     structured_alert_text,
 )
-from fumewatch.sources.paths import has_hidden_segment, is_visible_file
+from fumewatch.sources.paths import has_hidden_segment
 from fumewatch.sources.registry import (
     feed_registry,
     file_versions,
@@ -54,6 +54,7 @@ from fumewatch.sources.registry import (
     station_files,
     station_lines,
 )
+from fumewatch.sources.tables import floor_div
 
 # ---------------------------------------------------------------------------
 # Parsing every row of a line table (no registry, every version)
@@ -102,9 +103,11 @@ def good_readings(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return drop_malformed(event_time_readings(lines, registry)).select("station", "source", "line_no", "co", "t")
 
 
-def gated_readings(lines: DataFrame, registry: DataFrame) -> DataFrame:
+def gated_readings(lines: DataFrame, registry: DataFrame, latest_only: bool = True, seen: DataFrame | None = None) -> DataFrame:
     """Good readings with ``prior_max_t`` and ``late`` from the event-time
-    gate (station arrival order ``modified_at, source, line_no``).
+    gate (station arrival order ``modified_at, source, line_no``), and
+    ``earlier_max_t``, which leaves out a reading's own file.  ``seen`` holds
+    the largest time of each station in files read before these.
 
     Lines are parsed and filtered before any shuffle; station resolution and
     the cross-file scan run on the file table; the readings are shuffled
@@ -113,9 +116,10 @@ def gated_readings(lines: DataFrame, registry: DataFrame) -> DataFrame:
     preset = low_co_event_time_preset()
     parsed = parse_readings(clean_lines(lines, preset.removes), preset.layout)
     good = drop_malformed(parsed).select("source", "modified_at", "line_no", "co", "t")
-    files = station_files(latest_versions(file_versions(lines)), feed_registry(registry))
-    gated = gate_station_files(good, files)
-    return gated.select("station", "source", "modified_at", "line_no", "co", "t", "prior_max_t", "late")
+    versions = file_versions(lines)
+    files = station_files(latest_versions(versions) if latest_only else versions, feed_registry(registry))
+    gated = gate_station_files(good, files, seen=seen)
+    return gated.select("station", "source", "modified_at", "line_no", "co", "t", "earlier_max_t", "prior_max_t", "late")
 
 
 def low_co_event_time(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -415,6 +419,33 @@ def next_high_water_mark(changed: DataFrame, high_water_mark):
     return row["m"] if row is not None and row["m"] is not None else high_water_mark
 
 
-def visible_station_lines(lines: DataFrame) -> DataFrame:
-    """Lines of visible files only (no hidden file name)."""
-    return lines.where(is_visible_file("source"))
+def rescan(lines: DataFrame, registry: DataFrame, high_water_mark) -> tuple[DataFrame, object]:
+    """One cycle of the changed-file watcher: the changed lines, and the mark
+    that the next cycle starts from."""
+    changed = changed_station_lines(lines, registry, high_water_mark)
+    return changed, next_high_water_mark(changed, high_water_mark)
+
+
+def weekly_rescans(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """The lines that weekly rescans of growing files read, with each cycle's
+    time and the mark it started from.
+
+    ``lines`` has ``landed_at`` besides the line columns.  Cycles run on Mondays
+    at 00:00 UTC.  A cycle sees the newest landed version of each file and reads
+    it if it is newer than all that earlier cycles read, so the mark before a
+    cycle is the largest modification time that landed before the last one, and
+    only versions that landed since can be read.
+    """
+    landed = lines.groupBy("source", "modified_at").agg(F.max("landed_at").alias("landed_at"))
+    week, monday = 7 * 86_400_000_000, 4 * 86_400_000_000
+    number = floor_div(F.unix_micros("landed_at") - monday - 1, week) + 1
+    landed = landed.select("source", "modified_at", F.timestamp_micros(number * week + monday).alias("cycle"))
+    read = station_files(landed, feed_registry(registry)).select("source", "modified_at").distinct().join(landed, ["source", "modified_at"])
+    newest = read.groupBy("source", "cycle").agg(F.max("modified_at").alias("modified_at"))
+    # One row per week.
+    weeks = newest.groupBy("cycle").agg(F.max("modified_at").alias("_largest"))
+    earlier = Window.orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
+    marks = weeks.select("cycle", F.max("_largest").over(earlier).alias("mark"))
+    chosen = newest.join(marks, "cycle").where(F.col("mark").isNull() | (F.col("modified_at") > F.col("mark")))
+    tagged = station_lines(lines.join(chosen, ["source", "modified_at"]), registry, latest_only=False)
+    return tagged.select("cycle", "mark", "station", "source", "modified_at", "line_no", "line")

@@ -128,6 +128,11 @@ def rescan_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.changed_station_lines(*_co(spark, tables_dir), RESCAN_HIGH_WATER_MARK)
 
 
+def rescan_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly rescans of files that are rewritten as they grow."""
+    return jobs.weekly_rescans(read_table(spark, tables_dir, "live_lines"), read_registry(spark, tables_dir))
+
+
 # -- per-station high-CO job over co_lines ---------------------------------
 
 def high_co_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:

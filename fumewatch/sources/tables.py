@@ -82,4 +82,5 @@ def epoch_millis(df: DataFrame, column: str) -> Column:
 
 def floor_div(x: Column, n: int) -> Column:
     """Integer division rounded toward negative infinity."""
-    return F.floor(x.cast("decimal(38,0)") / F.lit(n)).cast("bigint")
+    n = F.lit(n).cast("bigint")
+    return F.call_function("div", x, n) - (x % n < 0).cast("bigint")

@@ -95,6 +95,12 @@ def snapshot_writer(out_dir: str, fmt: str = "parquet"):
     return write
 
 
+def start_writer(stream: DataFrame, write, checkpoint: str) -> StreamingQuery:
+    """Run a ``foreachBatch`` function over everything that has landed since
+    the checkpoint, then stop."""
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def start_appending(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                     processing_time: str = "1 second", order: Sequence[str] = ARRIVAL_ORDER) -> StreamingQuery:
     """Start an append stream into an ordered, idempotent sink."""

@@ -10,10 +10,8 @@ as the stored line tables, so every batch job runs on it unchanged.
 * ``modified_at`` is the file's modification time from the file metadata.
 * Files and folders whose names start with ``_`` or ``.`` are skipped by the
   file source, as are in-progress uploads named that way.
-* The file source reads every path once.  A rewritten file must land as a
-  new object (for example one folder per upload generation); ``source_of``
-  maps the physical path back to the logical source path, so each version is
-  read once in full and keeps its own ``modified_at``.
+* The file source reads every path once.  Where files are rewritten in place or
+  are too large for one task, use :func:`fumewatch.streaming.versions.read_new_versions`.
 * ``maxFileAge`` is raised so that files landing days late are still read.
 """
 
@@ -21,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Late files may land long after newer ones; never ignore them for age.  A
@@ -91,9 +89,28 @@ def read_lines_once(
     source_of: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The same lines from one bounded read of the files under ``root``."""
-    files = (
-        spark.read.option("recursiveFileLookup", str(recursive).lower())
-        .text(root, wholetext=True)
-        .select("value", "_metadata")
-    )
-    return landed_lines(files, source_of)
+    path = decoded_path(F.col("path"))
+    lines = numbered_lines(text_lines(spark, root, recursive))
+    return lines.select((source_of(path) if source_of else path).alias("source"), "modified_at", "line_no", "line")
+
+
+def text_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """Unnumbered lines of all files under ``root``: ``path`` (URL-encoded), ``modified_at``, ``block``, ``line``."""
+    text = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(root, lineSep="\n")
+    return text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """:func:`text_lines` with ``line_no`` from 1 in each file.
+
+    Files are read in blocks, so no task holds a whole file.  A line's number is
+    its place in its block plus the lines of the blocks before it.
+    """
+    placed = lines.withColumn("_row", F.monotonically_increasing_id())
+    blocks = placed.groupBy("path", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1)
+    numbered = placed.join(blocks.select("path", "block", "_before"), ["path", "block"])
+    return numbered.select("path", "modified_at", (F.col("_row") + F.col("_before")).alias("line_no"), "line")
