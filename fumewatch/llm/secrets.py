@@ -2,17 +2,21 @@
 
 Everything is built from DataFrame functions.  Three known forms are found by
 pattern.  Every other long run of letters and digits is a candidate: its
-encoding is inferred (base 16, 32 or 64), and a battery of tests asks whether it
-could be random in that alphabet: a chi-squared test of uniform use, a test of
+encoding is inferred (base 16, 32, 36 or 64), and a battery of tests asks whether
+it could be random in that alphabet: a chi-squared test of uniform use, a test of
 the runs above and below the middle of the alphabet, and the serial correlation
-of neighbours.  A candidate that passes is given the probability that ordinary
-writing of its length would use the alphabet as evenly.  Short strings give
-weak evidence, so the false-discovery rate is controlled among strings of like
-length and encoding, over all documents.
+of neighbours.  For a candidate that passes, its probability as a random string
+of its encoding is compared with that as ordinary writing: words and numbers of
+some length, with the usual letters.  Writing seems x times likelier to be random
+in at most one of x cases.  Short strings give weak evidence, so the
+false-discovery rate is controlled among strings of like length and encoding,
+over all documents.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +27,15 @@ KNOWN = (("assign", ASSIGN, 6), ("access", r"AKIA[A-Z0-9]+", 20), ("hex", r"[0-9
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-ALPHABETS = {16: "0123456789abcdef", 32: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 64: BASE64}
-# The chance that two letters of ordinary writing are equal.
-COINCIDENCE = 0.065
+ALPHABETS = {16: "0123456789abcdef", 32: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 36: "0123456789abcdefghijklmnopqrstuvwxyz", 64: BASE64}
+# Letters a to z in 1000 letters of European languages.
+LETTERS = (85, 14, 31, 44, 140, 15, 18, 30, 72, 3, 8, 45, 27, 78, 58, 24, 6, 67, 71, 70, 45, 12, 12, 3, 9, 5)
+# Ordinary writing consists of words in three styles, numbers and signs, of five characters on average.
+PART, PART_KINDS, PART_LENGTH = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", 5, 5
 # Standard deviations from randomness at which a test of the battery rejects it.
 REJECT = 3.0
 STEPS = 20  # steps of the evidence histogram per power of ten
+MOST_EVIDENCE = 30.0
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -46,13 +53,22 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.when(F.size(parts) > 1, F.aggregate(parts, start, step)["found"]).otherwise(none)
 
 
+def _rarity(base: int) -> Column:
+    """For each character of an alphabet, log10 of how much likelier it is there than in a word, number or sign."""
+    usual = lambda c: LETTERS[ord(c.lower()) - ord("a")] / 1000 if c.isalpha() else 1 / 10 if c.isdigit() else 1 / 2
+    return F.array(*(F.lit(-math.log10(base * usual(c))) for c in ALPHABETS[base]))
+
+
 def _battery(token: Column) -> Column:
     """Evidence against ordinary writing, -log10 of a probability; 0 if the string is not random."""
     base = F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^[A-Z2-7]+$"), 32)
+    base = base.when(token.rlike("[0-9]") & token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36)
     # Base 64 of this length has letters of both cases; other strings have no known encoding and no evidence.
     base = base.when(token.rlike("[a-z]") & token.rlike("[A-Z]"), 64)
-    plain = F.when(base == 16, F.lower(token)).otherwise(F.translate(token, "-_", "+/"))
-    alphabet = F.when(base == 16, ALPHABETS[16]).when(base == 32, ALPHABETS[32]).otherwise(ALPHABETS[64])
+    plain = F.when(base.isin(16, 36), F.lower(token)).otherwise(F.translate(token, "-_", "+/"))
+    by_base = lambda of: F.when(base == 16, of(16)).when(base == 32, of(32)).when(base == 36, of(36)).otherwise(of(64))
+    alphabet, rarity = by_base(lambda b: F.lit(ALPHABETS[b])), by_base(_rarity)
+    parts = F.regexp_count(token, F.lit(PART)).cast("double")
     n, k = F.char_length(token).cast("double"), base.cast("double")
 
     # Each step binds what it needs, so nothing is computed twice.
@@ -74,17 +90,15 @@ def _battery(token: Column) -> Column:
         spread = total(F.transform(values, lambda v: F.pow(v - mean, 2.0)))
         along = total(F.zip_with(F.slice(values, F.lit(1), F.size(values) - 1), F.slice(values, F.lit(2), F.size(values) - 1), lambda a, b: (a - mean) * (b - mean)))
         serial = F.when(spread > 0, (along / spread + 1 / n) * F.sqrt(n)).otherwise(99.0)
-        # For ordinary writing the statistic is a non-central chi-squared variable.
-        excess = n * (k * COINCIDENCE - 1)
-        z = (chi - (k - 1) - excess) / F.sqrt(2 * (k - 1 + 2 * excess))
-        evidence = F.log1p(F.exp(-(1.5976 * z + 0.07056 * F.pow(z, 3.0)))) / F.log(F.lit(10.0))
+        begun, continued = math.log10(PART_LENGTH * PART_KINDS), math.log10(PART_LENGTH / (PART_LENGTH - 1))
+        evidence = total(F.transform(values, lambda v: F.get(x["rarity"], v.cast("int")))) + x["parts"] * begun + (n - x["parts"]) * continued
         random = (F.abs(uniform) <= REJECT) & (F.abs(runs) <= REJECT) & (F.abs(serial) <= REJECT)
-        return F.when(random, evidence).otherwise(0.0)
+        return F.when(random, F.least(F.greatest(evidence, F.lit(0.0)), F.lit(MOST_EVIDENCE))).otherwise(0.0)
 
     letters = F.split(plain, "")
     values = F.transform(F.filter(letters, lambda c: c != ""), lambda c: (F.instr(alphabet, c) - 1).cast("double"))
     group = F.concat_ws("/", base, F.floor(F.log2(n)))
-    return F.struct(group.alias("group"), F.floor(bound(F.struct(values.alias("values"), n.alias("n"), k.alias("k")), tests) * STEPS).alias("step"))
+    return F.struct(group.alias("group"), F.floor(bound(F.struct(values.alias("values"), n.alias("n"), k.alias("k"), rarity.alias("rarity"), parts.alias("parts")), tests) * STEPS).alias("step"))
 
 
 def _known_spans(text: Column, order: int, kind: str, pattern: str, least: int) -> Column:

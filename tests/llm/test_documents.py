@@ -77,6 +77,26 @@ def test_secrets_and_redaction(spark):
     assert [clean[i] for i in range(4, 9)] == texts[4:]
 
 
+def test_random_strings_of_every_encoding(spark):
+    # All keys here are made up for this test, and so are the ordinary strings beside them.
+    draw, digits, lower = random.Random(7), "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    alphabets = [digits + "abcdef", digits + "ABCDEF", secrets.ALPHABETS[32], digits + lower, digits + lower.upper(), secrets.BASE64]
+    keys = ["".join(draw.choices(a, k=n)) for a in alphabets for n in (20, 32, 64) for _ in range(100)]
+    number = lambda n: "".join(draw.choices(digits, k=n))
+    plain = [f(i) for i in range(60) for f in (
+        lambda i: number(20 + i % 4),
+        lambda i: "".join(prose(i, 6)) + number(4),
+        lambda i: "".join(prose(i, 6)).upper(),
+        lambda i: "".join(w.title() for w in prose(i, 7)) + number(2),
+        lambda i: "/".join(prose(i, 5)) + f"/{number(4)}-{number(2)}/Index",
+    )]
+    found = {r.doc_id: len(r.secrets) for r in secrets.find_secrets(frame(spark, [f"see {t} here" for t in keys + plain])).collect()}
+    # The battery takes about one random string in a hundred for an uneven one.
+    for i in range(0, len(keys), 100):
+        assert sum(found[j] for j in range(i, i + 100)) >= 95, keys[i]
+    assert not [plain[i] for i in range(len(plain)) if found[len(keys) + i]]
+
+
 def test_targets_share_the_excess():
     assert source_mixing.mixture_targets({"b": 100, "a": 10, None: 100}, (3, 1, 2), 1.5, 2.0) == {"a": 20.0, "b": 295 / 3, None: 590 / 3}
 
