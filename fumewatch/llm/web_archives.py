@@ -15,6 +15,8 @@ again.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -106,12 +108,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``record_type``, ``record_id``, ``refers_to``, ``target_uri``,
     ``payload_digest`` as declared, ``payload_bytes`` of the full payload as
     declared by the HTTP header, and ``payload`` (binary, empty for revisits).
-    Bytes that are on no chain from a file's start are no records.
+    Bytes that are on no chain from a file's start are no records.  The result
+    reads a copy of the files' content in the checkpoint folder.
     """
-    checkpoint_dir(spark)
-    # Piece numbers ascend in reading order and are the same in every scan of these files.
-    pieces = spark.read.option("lineSep", MAGIC).text(path).select(
+    # Piece numbers ascend in reading order.  They depend on how a scan splits the files, so one scan numbers and stores them.
+    stored = f"{checkpoint_dir(spark)}/pieces-{uuid.uuid4().hex}"
+    numbered = spark.read.option("lineSep", MAGIC).text(path).select(
         F.monotonically_increasing_id().alias("piece"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
+    numbered.write.option("compression", "zstd").parquet(stored)
+    pieces = spark.read.schema(numbered.schema).parquet(stored)
     head = _head(F.col("value"))
     span = F.octet_length(head) + len(MAGIC) + 2 * len(END) + F.coalesce(_field(head, "Content-Length").cast("long"), F.lit(0))
     candidates = pieces.select("file", "block", "piece", F.octet_length("value").cast("long").alias("bytes"), span.cast("long").alias("span"))

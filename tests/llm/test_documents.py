@@ -135,6 +135,20 @@ def test_archives_keep_payloads_that_hold_the_magic(spark, tmp_path):
     assert found[6].record_type == "response"
 
 
+def test_archives_read_alike_when_file_splits_change(spark, tmp_path):
+    # Payloads that imitate the start of a record, made up for this test.
+    pages = [(i, "u", f"{i}" * 700 + "WARC/1.1\r\nfoo" * (i % 3)) for i in range(1, 40)]
+    web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        records = web_archives.read_archives(spark, str(tmp_path / "w"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    found = [(int(re.search(r"\d+", r.record_id)[0]), "u", r.payload.decode()) for r in records.collect()]
+    assert sorted(found) == pages
+
+
 def test_word_boundaries_follow_texts():
     from fumewatch.llm.text import Words
 
