@@ -59,32 +59,40 @@ def sampling_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total:
     row per input row: ``doc_id``, ``source``, ``size`` in words, the source's
     ``source_size`` and ``target``, and ``copies``.  A null source is a source
     of its own, a null text has no words, and rows that agree in id, source
-    and size are taken equally often.  The same rows and seed give the same
+    and size have places of their own.  The same rows and seed give the same
     plan, however they are partitioned.  Sources pass through the driver as
     one row each, as the weights do.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count().alias("size"))
-    units = sized.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
-    sources = units.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count(F.lit(1)).alias("units")).collect()
+    # Rows that agree in all keys are spread over tasks by their number.
+    sized = sized.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")).collect()
     targets = mixture_targets({r["source"]: r["source_size"] for r in sources}, weights, total, most)
     # Offsets are multiples of 2^-20, so sums of whole numbers and offsets are exact.
-    table = [(r["source"], r["source_size"], r["units"], targets[r["source"]], zlib.crc32(f"{seed}:{r['source']}".encode()) % (1 << 20) / (1 << 20)) for r in sources]
-    by_source = spark.createDataFrame(table, "_source string, source_size long, units long, target double, shift double")
-    ranked = sequence_number(units, ["source"], ["size", "doc_id"], "rank").join(F.broadcast(by_source), F.col("source").eqNullSafe(F.col("_source")))
-    rank, units_ = F.col("rank"), F.col("units")
-    place = F.when(rank % 2 == 1, F.expr("(rank + 1) div 2")).otherwise(units_ + 1 - F.expr("rank div 2"))
+    table = [(r["source"], r["source_size"], r["rows"], targets[r["source"]], zlib.crc32(f"{seed}:{r['source']}".encode()) % (1 << 20) / (1 << 20)) for r in sources]
+    by_source = spark.createDataFrame(table, "_source string, source_size long, rows long, target double, shift double")
+    ranked = sequence_number(sized, ["source"], ["size", "doc_id", "_row"], "rank").join(F.broadcast(by_source), F.col("source").eqNullSafe(F.col("_source")))
+    rank = F.col("rank")
+    place = F.when(rank % 2 == 1, F.expr("(rank + 1) div 2")).otherwise(F.col("rows") + 1 - F.expr("rank div 2"))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     crossed = F.floor(place * expected + F.col("shift")) - F.floor((place - 1) * expected + F.col("shift"))
-    planned = ranked.withColumn("copies", F.least(crossed, F.ceil(expected)).cast("long"))
-    repeated = planned.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
-    return repeated.select(*KEYS, "source_size", "target", "copies")
+    return ranked.select(*KEYS, "source_size", "target", F.least(crossed, F.ceil(expected)).cast("long").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: every row as often as the plan takes it, with all its columns."""
-    copies = sampling_plan(docs, **options).filter("copies > 0").select(*(F.col(k).alias(f"_{k}") for k in KEYS), F.col("copies").alias("_copies")).distinct()
+    units = sampling_plan(docs, **options).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows"), F.sum("copies").alias("copies")).filter("copies > 0").checkpoint()
+    shares = units.select(*(F.col(k).alias(f"__{k}") for k in KEYS), F.expr("copies div rows").alias("__copies"), F.expr("copies % rows").alias("__more"))
     same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & F.col("source").cast("string").eqNullSafe(F.col("__source")) & (word_count() == F.col("__size"))
-    joined = docs.join(copies.toDF("__doc_id", "__source", "__size", "__copies"), same)
-    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies")))).select(*(docs[c] for c in docs.columns))
+    row = F.struct(*(F.col(c) for c in docs.columns)).alias("__row")
+    taken = docs.join(shares.filter("__more = 0"), same).select(row, "__copies")
+    uneven = shares.filter("__more > 0")
+    if not uneven.isEmpty():
+        # The first rows of a unit, by text, are taken once more than the others.
+        some = docs.join(uneven, same).select(row, *uneven.columns, F.xxhash64("text").alias("__text")).withColumn("__tie", F.monotonically_increasing_id())
+        numbered = sequence_number(some, ["__doc_id", "__source", "__size"], ["__text", "__tie"], "__number")
+        taken = taken.union(numbered.select("__row", F.col("__copies") + (F.col("__number") <= F.col("__more")).cast("long")))
+    copied = taken.filter("__copies > 0").select("__row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
+    return copied.select(*(F.col("__row")[c].alias(c) for c in docs.columns))

@@ -114,6 +114,19 @@ def test_mix_meets_targets_and_repeats_alike(spark):
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_meet_the_target(spark):
+    rows = [(i, " ".join(prose(i, 3)), "ab"[i % 2], "x") for i in range(20)] + [(7, " ".join(prose(i % 3, 10)), "a", "x") for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    options = {"weights": (1, 1), "total": 0.7}
+    plan = source_mixing.sampling_plan(docs, **options)
+    assert plan.count() == len(rows)
+    taken = {r.source: r for r in plan.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("words")).collect()}
+    assert all(abs(r.words - r.target) <= 20 for r in taken.values())
+    mixed = source_mixing.mix_sources(docs, **options)
+    words = {r.source: r.words for r in mixed.groupBy("source").agg(F.sum(source_mixing.word_count()).alias("words")).collect()}
+    assert words == {s: r.words for s, r in taken.items()}
+
+
 def test_archives_keep_payloads_that_hold_the_magic(spark, tmp_path):
     # A payload that imitates a record, made up for this test.
     evil = "x" * 90 + "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\nWARC/1.1\r\nfoo"
