@@ -9,6 +9,7 @@ leaves met first are searched in full.
 How many leaves are enough is measured, not guessed.  The true neighbours of a
 bounded number of calibration queries are found by brute force over all rows,
 and the visit is widened leaf by leaf until it holds the wanted share of them.
+A query whose first leaves are small goes on until they hold enough rows.
 """
 
 from __future__ import annotations
@@ -72,14 +73,15 @@ class KMeansTree:
             waiting += [(child, some[group == g]) for g, child in enumerate(self.children[node]) if (group == g).any()]
         return out
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
+    def visit(self, query: np.ndarray, leaves_wanted: int, sizes: np.ndarray | None = None, rows_wanted: int = 0) -> list[int]:
+        """The first leaves, best bin first: as many as wanted, and more until their ``sizes`` add up to the wanted rows."""
         products = (self.centres @ query).tolist()
-        queue, leaves = [(-products[0], 0)], []
-        while queue and len(leaves) < most:
+        queue, leaves, rows = [(-products[0], 0)], [], 0
+        while queue and (len(leaves) < leaves_wanted or rows < rows_wanted):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 leaves.append(self.leaf[node])
+                rows += 0 if sizes is None else sizes[self.leaf[node]]
             for child in self.children[node]:
                 heapq.heappush(queue, (-products[child], child))
         return leaves
@@ -155,9 +157,16 @@ def approximate_top_k(vectors: DataFrame, queries: DataFrame, k: int, recall: fl
         needed += [place[leaf] for leaf in leaves]
     visits = int(np.quantile(needed, recall, method="higher")) if needed else 1
 
+    # One row per leaf.
+    counts = index.groupBy("leaf").count().collect()
+    leaf_rows = np.zeros(tree.value.leaves, np.int64)
+    for r in counts:
+        leaf_rows[r["leaf"]] = r["count"]
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.value.visit(q, visits) for q in matrix(batch.column("embedding"))]
+            # One row more than k, as a query may meet itself.
+            leaves = [tree.value.visit(q, visits, leaf_rows, k + 1) for q in matrix(batch.column("embedding"))]
             yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
 
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
@@ -166,9 +175,7 @@ def approximate_top_k(vectors: DataFrame, queries: DataFrame, k: int, recall: fl
             _offer(best, np.arange(len(queries)), matrix(queries["embedding"]), candidates["vec_id"].to_numpy(), matrix(candidates["embedding"]))
         return best.table()
 
-    # One row per leaf: how many chunks it has.
-    sizes = index.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).cast("long").alias("chunks"))
-    sizes = F.broadcast(spark.createDataFrame(sizes.collect(), "leaf long, chunks long"))
+    sizes = F.broadcast(spark.createDataFrame([(r["leaf"], -(-r["count"] // CHUNK_ROWS)) for r in counts], "leaf long, chunks long"))
     upto = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
     blocks = F.lit(max(1, -(-queries.count() // BLOCK_QUERIES))).cast("long")
     rows = index.join(sizes, "leaf").select("vec_id", "embedding", "leaf", F.pmod(F.xxhash64("vec_id"), "chunks").alias("chunk"), F.explode(upto(blocks)).alias("block"))

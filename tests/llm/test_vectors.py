@@ -51,6 +51,15 @@ def test_approximate_search_reaches_its_recall(spark):
     assert hits >= 0.9 * sum(map(len, truth.values()))
 
 
+def test_approximate_search_finds_k_beside_small_leaves(spark):
+    random = np.random.default_rng(4)
+    centres = [([9.0, 0.0, 0.0], 600), ([0.0, 9.0, 0.0], 4)]
+    points = [(np.array(c) + random.normal(size=3) / 10).tolist() for c, n in centres for _ in range(n)]
+    vectors = usable_vectors(spark.createDataFrame([(i, p, "x") for i, p in enumerate(points)], SCHEMA))
+    found = kmeans_tree_search.approximate_top_k(vectors, vectors.filter("vec_id < 150 or vec_id = 600"), 20, recall=0.5)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {20}
+
+
 @pytest.mark.parametrize("search", [ball_tree_search.exact_top_k, kmeans_tree_search.approximate_top_k])
 def test_unusable_vectors_take_no_part(spark, search):
     odd = [(1, None, ""), (2, [1.0, None], ""), (3, [1.0, float("nan")], ""), (4, [float("inf"), 0.0], ""), (None, [1.0, 1.0], ""), (5, [0.0, 0.0], "")]
