@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,8 +147,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     Takes ``doc_id`` and ``text``; other columns are ignored.  One row per
     input row: ``doc_id``, ``class_id``, the smallest id of the class, and
     ``class_size`` in rows.  Equal texts are always in one class, except that
-    null texts and texts without any letter or digit are in no class but their
-    own id's.  A null id stays null and never names a class that has others.
+    null and empty texts are in no class but their own id's.  Texts without any
+    letter or digit are near-duplicates of equal texts only.  A null id stays null and never names a class that has others.
     """
     rows, texts = _classified_texts(docs, threshold)
     found = rows.select("doc_id", F.when(F.col("some"), F.col("key")).alias("key")).join(texts, "key", "left")
@@ -157,7 +158,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each class, with all its columns: the one with the smallest id.
 
-    Texts without any letter or digit all stay.  Rows that repeat both id and
+    Null and empty texts all stay.  Rows that repeat both id and
     text stay once.
     """
     texts = _classified_texts(docs, threshold)[1].select(F.col("key").alias("_key"), F.col("least").alias("_least"), F.col("stays").alias("_stays"))
@@ -181,12 +182,13 @@ def _classified_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, Dat
         for batch in slices(batches, "text", BLOCK_BYTES):
             shingles = Shingles(batch.column(2), rarity.value)
             keys = pa.array(band_keys(shingles, len(batch)).view(np.int64).reshape(-1))
-            some = pa.array(np.bincount(shingles.row, minlength=len(batch)) > 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), some, pa.FixedSizeListArray.from_arrays(keys, BANDS).cast(pa.list_(pa.int64()))], ["doc_id", "key", "some", "bands"])
+            some = pc.fill_null(pc.greater(pc.binary_length(batch.column(2)), 0), False)
+            worded = pa.array(np.bincount(shingles.row, minlength=len(batch)) > 0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), some, worded, pa.FixedSizeListArray.from_arrays(keys, BANDS).cast(pa.list_(pa.int64()))], ["doc_id", "key", "some", "worded", "bands"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    rows = texts.select("doc_id", text_key().alias("key"), "text").mapInArrow(sketch, f"doc_id {id_type}, key binary, some boolean, bands array<long>").checkpoint()
-    members = rows.filter("some").groupBy("key").agg(F.any_value("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
+    rows = texts.select("doc_id", text_key().alias("key"), "text").mapInArrow(sketch, f"doc_id {id_type}, key binary, some boolean, worded boolean, bands array<long>").checkpoint()
+    members = rows.filter("worded").groupBy("key").agg(F.any_value("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
     roots = connected_components(_verified_links(members, texts, rarity, threshold)).toDF("key", "root")
     named = rows.filter("some").groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).join(roots, "key", "left")
     named = named.withColumn("root", F.coalesce("root", "key")).checkpoint()

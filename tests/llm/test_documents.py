@@ -60,6 +60,13 @@ def test_near_duplicates_of_every_kind(spark, monkeypatch):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_equal_texts_without_words_share_a_class(spark):
+    docs = frame(spark, ["-----", "* * *", "-----", "", "", None, "----", "-----"])
+    classes = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert classes == {0: (0, 3), 1: (1, 1), 2: (0, 3), 3: (3, 1), 4: (4, 1), 5: (5, 1), 6: (6, 1), 7: (0, 3)}
+    assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()) == [0, 1, 3, 4, 5, 6]
+
+
 def test_secrets_and_redaction(spark):
     # All credentials here are made up for this test.
     key = "".join(random.Random(5).choices(secrets.BASE64[:62], k=60))
