@@ -21,7 +21,7 @@ from fumewatch.operators.layouts import (
     parse_readings,
     rejects,
 )
-from fumewatch.operators.ordered import exclusive_running_max, sequence_number
+from fumewatch.operators.ordered import carried_value, exclusive_running_max, running_count, sequence_number
 from fumewatch.operators.patterns import (
     Pattern,
     above,
@@ -47,6 +47,7 @@ __all__ = [
     "arrival_order",
     "as_match_record",
     "below",
+    "carried_value",
     "clean_lines",
     "clean_pattern",
     "connect_feeds",
@@ -61,6 +62,7 @@ __all__ = [
     "parse_readings",
     "process_matches",
     "rejects",
+    "running_count",
     "select_matches",
     "sequence_number",
     "union_feeds",

@@ -52,6 +52,8 @@ class Layout:
 CO_T_LONG = Layout("co_t_long", (FieldSpec(1, "t", "long"), FieldSpec(0, "co", "long")), "double")
 # '<co>,<t>': co read first as a 32-bit integer, then t as 64-bit.
 CO_T_INT = Layout("co_t_int", (FieldSpec(0, "co", "int"), FieldSpec(1, "t", "long")), "int")
+# '<t>,<co>': co read first, then t, both 64-bit; co held as a double.
+T_CO_LONG = Layout("t_co_long", (FieldSpec(1, "co", "long"), FieldSpec(0, "t", "long")), "double")
 # '<ignored>,<co>': only field 1 is read, as a 32-bit integer.
 SECOND_FIELD_INT = Layout("second_field_int", (FieldSpec(1, "co", "int"),), "int")
 # '<t>,<co>': co read first as a 32-bit integer, then t as 64-bit.
@@ -59,7 +61,7 @@ T_CO_INT = Layout("t_co_int", (FieldSpec(1, "co", "int"), FieldSpec(0, "t", "lon
 # '<t>,<co>': co read first as a decimal, then t as 64-bit.
 T_CO_DECIMAL = Layout("t_co_decimal", (FieldSpec(1, "co", "double"), FieldSpec(0, "t", "long")), "double")
 
-LAYOUTS = {layout.name: layout for layout in (CO_T_LONG, CO_T_INT, SECOND_FIELD_INT, T_CO_INT, T_CO_DECIMAL)}
+LAYOUTS = {layout.name: layout for layout in (CO_T_LONG, CO_T_INT, T_CO_LONG, SECOND_FIELD_INT, T_CO_INT, T_CO_DECIMAL)}
 
 
 def clean_lines(df: DataFrame, text: str = "//s", line_col: str = "line", out_col: str | None = None) -> DataFrame:

@@ -97,3 +97,41 @@ def sequence_number(
     joined = _join_back(local, carry, keys)
     number = F.coalesce(F.col("_carry_rows"), F.lit(0)) + F.col("_local_no")
     return joined.withColumn(out, number.cast("bigint")).drop("_carry_rows", "_local_no", _RANGE)
+
+
+def _carried(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], local: Column, summary: Column, carry: Column,
+    combined: Column, out: str, n_ranges: int | None,
+) -> DataFrame:
+    """Two-level scan over strictly earlier rows.  ``local`` runs over the rows of
+    a range, ``summary`` condenses a range to ``_part``, ``carry`` runs over the
+    parts of earlier ranges, and ``combined`` joins ``_carry`` and ``_local``."""
+    ranged = _ranged(df, keys, order, n_ranges)
+    in_range = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(*keys, _RANGE).agg(summary.alias("_part"))
+    carried = parts.withColumn("_carry", carry.over(ranges)).drop("_part")
+    joined = _join_back(ranged.withColumn("_local", local.over(in_range)), carried, keys)
+    return joined.withColumn(out, combined).drop("_carry", "_local", _RANGE)
+
+
+def carried_value(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, n_ranges: int | None = None
+) -> DataFrame:
+    """Add ``out``: the ``value`` of the last earlier row of the same ``keys``
+    that has one, null when there is none.  ``order`` must tell all rows apart."""
+    filled = F.when(F.col(value).isNotNull(), F.struct(*order))
+    last = lambda column: F.last(column, ignorenulls=True)
+    return _carried(df, keys, order, last(value), F.max_by(value, filled), last("_part"),
+                    F.coalesce("_local", "_carry"), out, n_ranges)
+
+
+def running_count(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], condition: Column, out: str, n_ranges: int | None = None
+) -> DataFrame:
+    """Add ``out``: how many earlier rows of the same ``keys`` meet
+    ``condition``.  ``order`` must tell all rows apart."""
+    met = F.count_if(condition)
+    zero = F.lit(0).cast("bigint")
+    total = F.coalesce(F.col("_carry"), zero) + F.coalesce(F.col("_local"), zero)
+    return _carried(df, keys, order, met, met, F.sum("_part"), total, out, n_ranges)

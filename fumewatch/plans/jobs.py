@@ -12,6 +12,8 @@ per-station reports shuffle, and those shuffle by file or aggregate first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -372,22 +374,27 @@ def alert_arrival_order(lines: DataFrame, root: str | None = None) -> DataFrame:
 # -- reading monitor (every reading rendered, rewritten files re-read) ------
 
 
-def monitor_readings(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every line of every version, rendered; bad lines as placeholders."""
+def _monitored(lines: DataFrame, registry: DataFrame, layout: Layout | None) -> DataFrame:
     preset = reading_monitor_preset()
-    parsed = _station_parsed(lines, registry, preset, latest_only=False, station_col="feed_station")
-    parsed = parsed.withColumn("station", F.col("feed_station"))
-    readings = default_malformed(parsed, preset.sentinel)
-    return readings.select("feed_station", "source", "modified_at", "line_no", "station", "co", "t",
+    tagged = station_lines(lines, registry, latest_only=False, station_col="feed_station")
+    return parse_readings(tagged, layout or preset.layout)
+
+
+def monitor_readings(lines: DataFrame, registry: DataFrame, layout: Layout | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line of every version, rendered; bad lines as placeholders.
+
+    ``layout`` is ``<co>,<t>`` unless given; ``keep`` names columns of ``lines``
+    to hand on."""
+    parsed = _monitored(lines, registry, layout).withColumn("station", F.col("feed_station"))
+    readings = default_malformed(parsed, reading_monitor_preset().sentinel)
+    return readings.select("feed_station", "source", "modified_at", "line_no", *keep, "station", "co", "t",
                            reading_text(F.col("station"), F.col("co")).alias("text"))
 
 
-def monitor_rejects(lines: DataFrame, registry: DataFrame) -> DataFrame:
+def monitor_rejects(lines: DataFrame, registry: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The monitor's error message for each line it turns into a placeholder."""
-    preset = reading_monitor_preset()
-    parsed = _station_parsed(lines, registry, preset, latest_only=False, station_col="feed_station")
-    return rejects(parsed).select("feed_station", "source", "modified_at", "line_no",
-                                  error_report_text(F.col("feed_station"), F.col("line_no")).alias("report"))
+    return rejects(_monitored(lines, registry, layout)).select(
+        "feed_station", "source", "modified_at", "line_no", error_report_text(F.col("feed_station"), F.col("line_no")).alias("report"))
 
 
 # -- both station layouts as one canonical feed ----------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fumewatch.operators.layouts import CO_T_INT, CO_T_LONG, SECOND_FIELD_INT, T_CO_DECIMAL, T_CO_INT
-from fumewatch.plans import jobs
+from fumewatch.plans import file_versions, jobs, readings
 from fumewatch.plans.alerts import low_co_text
 from fumewatch.sources import listing
 from fumewatch.sources.tables import events_as_readings, read_lines, read_listing, read_registry, read_table
@@ -25,6 +25,8 @@ from fumewatch.sources.tables import events_as_readings, read_lines, read_listin
 CO_T_ROOT = "/landing/co-t/"
 T_CO_ROOT = "/landing/t-co/"
 DECIMAL_ROOT = "/landing/t-co-dec/"
+# The station whose readings stand for the general level of carbon monoxide.
+BACKGROUND_STATION = "OST-000003"
 STATION_ROOTS = [CO_T_ROOT, T_CO_ROOT]
 
 # The default high-water mark of a changed-file rescan.
@@ -149,6 +151,59 @@ def reading_monitor_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.monitor_rejects(*_co(spark, tables_dir))
 
 
+# -- readings of each station in order of time ------------------------------
+
+def high_co_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of co_lines readings above 50, one row per run."""
+    return readings.high_co_episodes(*_co(spark, tables_dir))
+
+
+def daily_peak_8h_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest 8-hour mean of each station and day in interval_lines."""
+    return readings.daily_peak_8h_mean(*_interval(spark, tables_dir))
+
+
+def rapid_rises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """interval_lines readings that rose from below 55 to above 120 within an hour."""
+    return readings.rapid_rises(*_interval(spark, tables_dir))
+
+
+def local_excess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every co_lines reading against the latest one of the background station."""
+    co, registry = _co(spark, tables_dir)
+    return readings.local_excess(co, read_lines(spark, tables_dir, "interval_lines"), registry, BACKGROUND_STATION)
+
+
+def unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings above the 99th percentile of their station's last seven days."""
+    interval, registry = _interval(spark, tables_dir)
+    return readings.unusual_readings(interval, read_lines(spark, tables_dir, "live_lines"), registry)
+
+
+def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of a day or more, over all line tables of the stations."""
+    tables = (read_lines(spark, tables_dir, name) for name in ("co_lines", "interval_lines", "live_lines"))
+    return readings.station_outages(*tables, read_registry(spark, tables_dir))
+
+
+# -- versions of files ------------------------------------------------------
+
+def alert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts added, withdrawn or altered by each version of the growing files."""
+    return file_versions.alert_changes(read_lines(spark, tables_dir, "live_lines"), read_registry(spark, tables_dir))
+
+
+def repeated_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that a station received again under another name."""
+    co, registry = _co(spark, tables_dir)
+    return file_versions.repeated_uploads(co.unionByName(read_lines(spark, tables_dir, "interval_lines")), registry)
+
+
+def reading_monitor_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the growing files as a watcher renders them who looks once a minute."""
+    return file_versions.monitored_cycles(read_table(spark, tables_dir, "live_lines"), read_registry(spark, tables_dir))
+
+
 # -- interval_lines jobs ---------------------------------------------------
 
 def batch_pollution_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ the event-time rule as a plain window.
 
 from __future__ import annotations
 
+import re
+
 from fumewatch.functions.numbers import ASCII_DIGITS_FOR, NON_ASCII_DIGITS
 
 
@@ -245,6 +247,85 @@ EVENTS_AS_READINGS = """
 SELECT event_id, CAST(user_id AS VARCHAR) AS station, value AS co,
        CAST(floor(epoch_us(ts) / 1000) AS BIGINT) AS t FROM events"""
 
+
+
+def _good(name: str, table: str, parse) -> str:
+    """Good readings of the latest file versions, as ``name``."""
+    files = _station_files(table, True)
+    for part in ("reg", "ver", "files", "tagged"):
+        files = re.sub(rf"\b{part}\b", f"{name}_{part}", files)
+    return f"""{files},
+    {name} AS (SELECT station, source, modified_at, line_no, co_raw AS co, t_raw AS t
+               FROM (SELECT *, {parse('line')} FROM {name}_tagged) WHERE error IS NULL)"""
+
+
+_BY_TIME = "PARTITION BY station ORDER BY t, modified_at, source, line_no"
+
+HIGH_CO_EPISODES = f"""
+WITH {_good('good', 'co_lines', _co_t_int)},
+n AS (SELECT *, row_number() OVER ({_BY_TIME}) AS place FROM good),
+h AS (SELECT *, place - row_number() OVER ({_BY_TIME}) AS run FROM n WHERE co > 50)
+SELECT station, arg_min(source, place) AS source, arg_min(line_no, place) AS line_no, min(t) AS start_t,
+       max(t) AS end_t, count(*) AS readings, max(co) AS peak_co FROM h GROUP BY station, run"""
+
+DAILY_PEAK_8H_MEAN = f"""
+WITH {_good('good', 'interval_lines', _t_co_int)},
+h AS (SELECT station, CAST(floor(t::HUGEINT / 3600000) AS BIGINT) AS hour, avg(co) AS mean FROM good GROUP BY ALL),
+e AS (SELECT DISTINCT station, hour + b AS hour FROM h, range(8) r(b)),
+m AS (SELECT e.station, e.hour, avg(h.mean) AS mean FROM e JOIN h ON h.station = e.station AND h.hour BETWEEN e.hour - 7 AND e.hour
+      GROUP BY ALL HAVING count(*) >= 6)
+SELECT station, CAST(floor(hour / 24) AS BIGINT) AS day, max(mean) AS peak_mean FROM m GROUP BY ALL"""
+
+RAPID_RISES = f"""
+WITH {_good('good', 'interval_lines', _t_co_int)},
+m AS (SELECT * FROM good WHERE co < 55 OR co > 120),
+p AS (SELECT *, lag(t) OVER w AS low_t, lag(co) OVER w AS low_co FROM m WINDOW w AS ({_BY_TIME}))
+SELECT station, source, line_no, t, co, low_t, low_co FROM p
+WHERE co > 120 AND low_co < 55 AND t::HUGEINT - low_t <= 3600000"""
+
+LOCAL_EXCESS = f"""
+WITH {_good('good', 'co_lines', _co_t_int)},
+{_good('level', 'interval_lines', _t_co_int)},
+b AS (SELECT t, arg_max(co, (modified_at, source, line_no)) AS co FROM level WHERE station = 'OST-000003' GROUP BY t)
+SELECT g.station, g.source, g.line_no, g.t, g.co, b.t AS background_t, b.co AS background_co,
+       g.co::BIGINT - b.co AS excess FROM good g ASOF LEFT JOIN b ON g.t >= b.t"""
+
+UNUSUAL_READINGS = f"""
+WITH {_good('stored', 'interval_lines', _t_co_int)},
+{_good('live', 'live_lines', _t_co_int)},
+r AS (SELECT *, CAST(floor(t::HUGEINT / 86400000) AS BIGINT) AS day FROM (FROM stored UNION ALL FROM live)),
+c AS (SELECT station, day, co, count(*) AS n FROM r GROUP BY ALL),
+l AS (SELECT d.station, d.day, quantile_disc(r.co, 0.99) AS day_limit
+      FROM (SELECT DISTINCT station, day FROM r) d JOIN r ON r.station = d.station AND r.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY ALL)
+SELECT station, source, line_no, t, co, day_limit FROM r JOIN l USING (station, day) WHERE co > day_limit"""
+
+STATION_OUTAGES = f"""
+WITH {_good('a', 'co_lines', _co_t_int)},
+{_good('b', 'interval_lines', _t_co_int)},
+{_good('c', 'live_lines', _t_co_int)},
+r AS (SELECT station, t FROM a UNION ALL SELECT station, t FROM b UNION ALL SELECT station, t FROM c),
+s AS (SELECT DISTINCT station FROM station_feeds WHERE station IS NOT NULL AND feed_dir IS NOT NULL),
+e AS (FROM r UNION ALL SELECT station, (SELECT min(t) FROM r) FROM s UNION ALL SELECT station, (SELECT max(t) FROM r) FROM s),
+g AS (SELECT station, t AS start_t, lead(t) OVER (PARTITION BY station ORDER BY t) AS end_t FROM e)
+SELECT station, start_t, end_t FROM g WHERE end_t::HUGEINT - start_t >= 86400000"""
+
+REPEATED_UPLOADS = f"""
+WITH {_station_files("(FROM co_lines UNION ALL FROM interval_lines)", True)},
+f AS (SELECT station, source, modified_at, count(*) AS lines, list((line_no, line) ORDER BY line_no) AS content FROM tagged GROUP BY ALL),
+o AS (SELECT station, source, lines, first_value(source) OVER (PARTITION BY station, content ORDER BY modified_at, source) AS original FROM f)
+SELECT station, source, original, lines FROM o WHERE source <> original"""
+
+ALERT_CHANGES = f"""
+WITH {_station_files('live_lines', False)},
+a AS (SELECT station, source, modified_at, line_no, CASE WHEN error IS NULL THEN co_raw ELSE 0 END::BIGINT AS id
+      FROM (SELECT *, {_t_co_int('line')} FROM tagged)),
+v AS (SELECT station, source, modified_at, lag(modified_at) OVER (PARTITION BY station, source ORDER BY modified_at) AS older FROM files),
+n AS (SELECT v.station, v.source, v.modified_at, line_no, id FROM v JOIN a USING (station, source, modified_at) WHERE id < 120),
+o AS (SELECT v.station, v.source, v.modified_at, line_no, id FROM v
+      JOIN a ON a.station = v.station AND a.source = v.source AND a.modified_at = v.older WHERE id < 120)
+SELECT station AS feed_station, source, modified_at, line_no, o.id AS old_id, n.id AS new_id
+FROM n FULL JOIN o USING (station, source, modified_at, line_no) WHERE o.id IS DISTINCT FROM n.id"""
+
 ORACLE_SQL: dict[str, str] = {
     "parse_co_time_long": PARSE_CO_TIME_LONG,
     "parse_co_time_cleaned": PARSE_CO_TIME_CLEANED,
@@ -275,4 +356,12 @@ ORACLE_SQL: dict[str, str] = {
     "skipped_files": SKIPPED_FILES,
     "unregistered_feeds": UNREGISTERED_FEEDS,
     "events_as_readings": EVENTS_AS_READINGS,
+    "high_co_episodes": HIGH_CO_EPISODES,
+    "alert_changes": ALERT_CHANGES,
+    "daily_peak_8h_mean": DAILY_PEAK_8H_MEAN,
+    "rapid_rises": RAPID_RISES,
+    "local_excess": LOCAL_EXCESS,
+    "unusual_readings": UNUSUAL_READINGS,
+    "station_outages": STATION_OUTAGES,
+    "repeated_uploads": REPEATED_UPLOADS,
 }

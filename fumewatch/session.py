@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fumewatch") -> SparkSession:
@@ -47,3 +47,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ordered scans")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="fumewatch-checkpoint-"))
     return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, for results that several steps read."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

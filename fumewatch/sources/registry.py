@@ -16,9 +16,10 @@ without a shuffle, however many of them one station has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fumewatch.session import stored
 from fumewatch.sources.paths import is_visible_file, parent_dir, strip_one_trailing_slash
 from fumewatch.sources.sinks import sized_broadcast
 
@@ -42,6 +43,13 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("source").agg(F.max("modified_at").alias("modified_at"))
 
 
+def version_chain(lines: DataFrame) -> DataFrame:
+    """Each version with the ``modified_at`` of the next newer one of its source
+    as ``newer``, null for the latest."""
+    chain = Window.partitionBy("source").orderBy("modified_at")
+    return file_versions(lines).withColumn("newer", F.lead("modified_at").over(chain))
+
+
 def station_files(versions: DataFrame, registry: DataFrame, station_col: str = "station") -> DataFrame:
     """File versions a station reads, one row per (station, version)."""
     visible = versions.where(is_visible_file("source")).withColumn("_dir", parent_dir("source"))
@@ -67,9 +75,7 @@ def station_lines(
     # checked size no line is shuffled.
     registry = sized_broadcast(feed_registry(station_feeds)).withColumnRenamed("feed_dir", "_dir").withColumnRenamed("station", station_col)
     if latest_only:
-        versions = file_versions(lines)
-        newest = versions.groupBy("source").agg(F.max("modified_at").alias("_newest"))
-        old = versions.join(newest, "source").where("modified_at < _newest").select("source", "modified_at")
-        lines = lines.join(sized_broadcast(old), ["source", "modified_at"], "left_anti")
+        old = version_chain(lines).where("newer is not null").select("source", "modified_at")
+        lines = lines.join(sized_broadcast(stored(old)), ["source", "modified_at"], "left_anti")
     visible = lines.where(is_visible_file("source")).withColumn("_dir", parent_dir("source"))
     return visible.join(registry, "_dir").drop("_dir")

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("co_lines", "interval_lines", "decimal_lines", "landed_files", "station_feeds", "events")
+TABLES = ("co_lines", "interval_lines", "decimal_lines", "live_lines", "landed_files", "station_feeds", "events")
 
 
 def normalise(value):
@@ -19,6 +19,8 @@ def normalise(value):
         return value
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
+    if isinstance(value, float):
+        return float(f"{value:.12g}")  # means may be summed in another order
     return value
 
 

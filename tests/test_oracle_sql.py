@@ -38,6 +38,14 @@ QUERIES = {
     "skipped_files": q.skipped_files,
     "unregistered_feeds": q.unregistered_feeds,
     "events_as_readings": q.events_as_readings_query,
+    "high_co_episodes": q.high_co_episodes,
+    "alert_changes": q.alert_changes,
+    "daily_peak_8h_mean": q.daily_peak_8h_mean,
+    "rapid_rises": q.rapid_rises,
+    "local_excess": q.local_excess,
+    "unusual_readings": q.unusual_readings,
+    "station_outages": q.station_outages,
+    "repeated_uploads": q.repeated_uploads,
 }
 
 
