@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fumewatch.llm.ball_tree_search import exact_top_k
+from fumewatch.llm.benchmark_overlap import benchmark_overlap
 from fumewatch.llm.best_fit_packing import end_of_text_id, pack_best_fit
 from fumewatch.llm.kmeans_tree_search import approximate_top_k
+from fumewatch.llm.lexical_search import lexical_top_k
 from fumewatch.llm.mixture_packing import pack_mixture
 from fumewatch.llm.near_duplicates import near_duplicate_classes
 from fumewatch.llm.secrets import KNOWN, find_secrets
@@ -105,3 +107,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document: five-word shingles, weighted similarity of 0.8 or more."""
     return near_duplicate_classes(_table(spark, folder, "documents"), threshold=0.8)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their words."""
+    return lexical_top_k(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in ten-word windows of benchmark items, and of which items."""
+    found = benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "matches")
