@@ -9,6 +9,7 @@ only for a local session that has none (tests, single-machine runs).
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the checkpoint folder, for results that several steps read."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and kept as a Parquet table in the checkpoint folder, for results that several steps read."""
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
