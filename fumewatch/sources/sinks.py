@@ -31,7 +31,9 @@ def write_alert_text(alerts: DataFrame, path: str, column: str = "alert", mode:
 
 
 def write_per_key(alerts: DataFrame, path: str, key: str = "station", mode: str = "overwrite", fmt: str = "parquet") -> None:
-    """Each key's rows in its own output folder, written in one job.  No
-    shuffle by key: every task writes the keys it holds, so a hot key is
-    spread over many tasks and files."""
-    alerts.write.mode(mode).partitionBy(key).format(fmt).save(path)
+    """Each key's rows in its own output folder, written in one job.
+
+    Rows are dealt to tasks by key and measured size: small keys share a task, and
+    a hot one is split over several.  So the number of files follows the data.
+    """
+    alerts.hint("rebalance", key).write.mode(mode).partitionBy(key).format(fmt).save(path)

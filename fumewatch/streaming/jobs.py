@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fumewatch.operators.feeds import line_counts
 from fumewatch.operators.layouts import (
@@ -87,14 +88,38 @@ def ordered_batch_writer(out_dir: str, order: Sequence[str] = ARRIVAL_ORDER, fmt
     return write
 
 
-def snapshot_writer(out_dir: str, fmt: str = "parquet"):
-    """A ``foreachBatch`` function replacing a snapshot with the full state
-    (complete output mode): the folder always holds the current counts."""
+def change_writer(out_dir: str, key: str = "station", full_every: int = 32):
+    """A ``foreachBatch`` function that keeps a table of totals current by its changes.
+
+    Each batch writes only the rows it changed, under its own number.  It counts
+    once ``published`` names it, so :func:`current_totals` finds a complete state
+    while a batch is being written.  Every ``full_every`` batches all rows are written
+    again, which bounds what a reader has to read.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(out_dir)
+        spark, base = batch.sparkSession, batch_id - batch_id % full_every
+        rows = batch.withColumn("_new", F.lit(True))
+        if base == batch_id > 0:
+            before = current_totals(spark, out_dir, batch.schema, key, batch_id - 1).withColumn("_new", F.lit(False))
+            # The new row of a key, where there is one.
+            latest = F.max_by(F.struct(*batch.columns), "_new").alias("row")
+            rows = rows.unionByName(before).groupBy(key).agg(latest).select("row.*", F.lit(True).alias("_new"))
+        rows.drop("_new").write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+        state = spark.createDataFrame([(base,)], "base long").coalesce(1)
+        state.write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}")
     return write
 
 
+def current_totals(spark: SparkSession, out_dir: str, schema: StructType, key: str = "station", upto: int | None = None) -> DataFrame:
+    """The latest row of every ``key`` that :func:`change_writer` has published (up to batch ``upto``)."""
+    published = spark.read.schema("base long, batch long").parquet(f"{out_dir}/published")
+    published = published.where(F.col("batch") <= upto) if upto is not None else published
+    last = published.orderBy(F.desc("batch")).first()
+    changes = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(f"{out_dir}/changes")
+    changes = changes.where(F.col("batch").between(last.base, last.batch))
+    return changes.groupBy(key).agg(F.max_by(F.struct(*schema.names), "batch").alias("row")).select("row.*")
+
+
 def start_writer(stream: DataFrame, write, checkpoint: str) -> StreamingQuery:
     """Run a ``foreachBatch`` function over everything that has landed since
     the checkpoint, then stop."""
@@ -109,10 +134,10 @@ def start_appending(stream: DataFrame, out_dir: str, checkpoint: str, available_
     return writer.start()
 
 
-def start_snapshot(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                   processing_time: str = "1 second") -> StreamingQuery:
-    """Start a stateful aggregation whose sink always holds the full state."""
-    writer = (stream.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out_dir))
+def start_totals(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                 processing_time: str = "1 second", key: str = "station") -> StreamingQuery:
+    """Start a stateful aggregation whose totals :func:`current_totals` reads."""
+    writer = (stream.writeStream.outputMode("update").foreachBatch(change_writer(out_dir, key))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

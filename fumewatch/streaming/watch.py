@@ -11,17 +11,20 @@ as the stored line tables, so every batch job runs on it unchanged.
 * Files and folders whose names start with ``_`` or ``.`` are skipped by the
   file source, as are in-progress uploads named that way.
 * The file source reads every path once.  Where files are rewritten in place or
-  are too large for one task, use :func:`fumewatch.streaming.versions.read_new_versions`.
+  are too large for one task, use :mod:`fumewatch.streaming.versions`.
 * ``maxFileAge`` is raised so that files landing days late are still read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fumewatch.session import stored
+from fumewatch.sources.sinks import sized_broadcast
+
 # Late files may land long after newer ones; never ignore them for age.  A
 # thousand years is more than lies between any file and the epoch.
 DEFAULT_MAX_FILE_AGE = "365000d"
@@ -89,28 +92,47 @@ def read_lines_once(
     source_of: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The same lines from one bounded read of the files under ``root``."""
-    path = decoded_path(F.col("path"))
-    lines = numbered_lines(text_lines(spark, root, recursive))
-    return lines.select((source_of(path) if source_of else path).alias("source"), "modified_at", "line_no", "line")
+    placed = stored(text_lines(spark, root, recursive, source_of))
+    return numbered_lines(placed, block_index(placed))
+
 
+def text_lines(
+    spark: SparkSession,
+    root: str,
+    recursive: bool = True,
+    source_of: Callable[[Column], Column] | None = None,
+    only: Sequence[Row] | None = None,
+) -> DataFrame:
+    """Lines of all files under ``root`` as a scan finds them: ``source``,
+    ``modified_at``, ``block`` (where its part of the file begins), ``row`` and ``line``.
 
-def text_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """Unnumbered lines of all files under ``root``: ``path`` (URL-encoded), ``modified_at``, ``block``, ``line``."""
+    Files are read in blocks, so no task holds a whole file.  ``row`` ascends
+    within a block.  As another scan may cut files elsewhere, store these rows
+    before numbering them.  ``only`` lists the file versions to read, as rows of
+    ``path`` and ``modified_at`` from the file metadata.
+    """
     text = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(root, lineSep="\n")
-    return text.select(
+    rows = text.select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    if only is not None:
+        # The list of paths prunes the files before they are opened.
+        rows = rows.where(F.col("path").isin([version.path for version in only]))
+        rows = rows.join(F.broadcast(spark.createDataFrame(only, "path string, modified_at timestamp")), ["path", "modified_at"], "left_semi")
+    path = decoded_path(F.col("path"))
+    return rows.select((source_of(path) if source_of else path).alias("source"), "modified_at", "block", F.monotonically_increasing_id().alias("row"), "line")
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
-    """:func:`text_lines` with ``line_no`` from 1 in each file.
+def block_index(placed: DataFrame) -> DataFrame:
+    """What turns a ``row`` of each block into a line number: ``shift``, from the
+    lines of the blocks before it."""
+    blocks = placed.groupBy("source", "modified_at", "block").agg(F.min("row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("source", "modified_at").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1
+    return blocks.select("source", "modified_at", "block", shift.alias("shift"))
 
-    Files are read in blocks, so no task holds a whole file.  A line's number is
-    its place in its block plus the lines of the blocks before it.
-    """
-    placed = lines.withColumn("_row", F.monotonically_increasing_id())
-    blocks = placed.groupBy("path", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1)
-    numbered = placed.join(blocks.select("path", "block", "_before"), ["path", "block"])
-    return numbered.select("path", "modified_at", (F.col("_row") + F.col("_before")).alias("line_no"), "line")
+
+def numbered_lines(placed: DataFrame, index: DataFrame) -> DataFrame:
+    """Stored :func:`text_lines` with ``line_no`` from 1 in each file version."""
+    numbered = placed.join(sized_broadcast(index), ["source", "modified_at", "block"])
+    return numbered.select("source", "modified_at", (F.col("row") + F.col("shift")).alias("line_no"), "line")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fumewatch.plans import delivery, jobs
+from fumewatch.sources.sinks import write_per_key
+from fumewatch.streaming.jobs import change_writer, current_totals, directory_alert_stream
 from fumewatch.streaming.watch import strip_prefix
 
 
@@ -99,3 +103,73 @@ def test_both_layouts_make_one_feed(spark, registry, co_lines, interval_lines):
     rows = jobs.canonical_readings_union(co_lines, interval_lines, registry).groupBy("station").count().collect()
     # The mark //s is removed by the event-time job only, so that line of A is malformed here.
     assert {r.station: r["count"] for r in rows} == {"A": 3, "B": 1, "C": 4}
+
+
+def test_running_jobs_report_their_bad_lines(spark, registry, co_lines, tmp_path):
+    delivery.deliver_low_co_alerts(co_lines, registry, str(tmp_path / "low"), reports=str(tmp_path / "reports"))
+    assert _texts(spark, str(tmp_path / "reports" / "rejects")) == ["A - Error with line number: 2"]
+    counts = spark.read.parquet(str(tmp_path / "reports" / "counts")).orderBy("station").collect()
+    assert [tuple(r) for r in counts] == [("A", 5, 4, 0, 1), ("B", 1, 1, 0, 0), ("C", 0, 0, 0, 0)]
+    (tmp_path / "in" / "co" / "a").mkdir(parents=True)
+    (tmp_path / "in" / "co" / "a" / "1").write_text("54,1\nx,2\n10\n")
+    paths = [str(tmp_path / name) for name in ("record", "out")]
+    delivery.monitor_directory(spark, str(tmp_path / "in"), registry, *paths, strip_prefix(f"file:{tmp_path}/in"), rejects=str(tmp_path / "rejects"))
+    assert _texts(spark, str(tmp_path / "rejects")) == ["A - Error with line number: 2", "A - Error with line number: 3"]
+
+
+def test_rewritten_files_alert_once_per_version(spark, registry, tmp_path):
+    folder, state, out = tmp_path / "in" / "t" / "c", str(tmp_path / "state"), str(tmp_path / "out")
+    folder.mkdir(parents=True)
+
+    def land(name, text, modified):
+        (tmp_path / "new").write_text(text)
+        os.utime(tmp_path / "new", (modified, modified))
+        (tmp_path / "new").rename(folder / name)
+
+    def run():
+        alerts = lambda lines: directory_alert_stream(lines, registry)
+        delivery.alert_directory(spark, str(tmp_path / "in"), alerts, state, out, strip_prefix(f"file:{tmp_path}/in"))
+        rows = spark.read.parquet(out).select(F.unix_seconds("modified_at"), "source", "line_no", "id").collect()
+        return sorted(tuple(r) for r in rows)
+
+    land("1", "1,30\n2,500\n3,x\n", 1000)
+    first = [(1000, "/t/c/1", 1, 30), (1000, "/t/c/1", 3, 0)]
+    assert run() == first and run() == first
+    land("1", "1,30\n2,50\n", 2000)
+    land("2", "7,7\n", 500)  # lands late with an old date
+    again = sorted([*first, (2000, "/t/c/1", 1, 30), (2000, "/t/c/1", 2, 50), (500, "/t/c/2", 1, 7)])
+    assert run() == again and run() == again
+
+
+def test_a_failed_batch_finds_the_lines_it_had(spark, tmp_path):
+    """The file is rewritten between a failed batch and its repetition."""
+    folder, state, out = tmp_path / "in", str(tmp_path / "state"), str(tmp_path / "out")
+    folder.mkdir()
+    (folder / "1").write_text("1,30\n")
+    with pytest.raises(Exception, match="made to fail"):
+        delivery.alert_directory(spark, str(folder), lambda lines: lines.select("*", F.raise_error(F.lit("made to fail")).alias("x")), state, out)
+    (tmp_path / "new").write_text("1,31\n2,32\n")
+    (tmp_path / "new").rename(folder / "1")
+    delivery.alert_directory(spark, str(folder), lambda lines: lines, state, out)
+    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["1,30", "1,31", "2,32"]
+
+
+def test_files_follow_the_data_not_the_tasks(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 40).selectExpr("if(id % 3 = 0, 'hot', concat('s', id % 50)) station", "cast(id as string) alert")
+    write_per_key(rows, str(tmp_path / "out"), fmt="text")
+    files = list((tmp_path / "out").rglob("part-*"))
+    assert len(files) == 51 and spark.read.text(str(tmp_path / "out")).count() == 20_000
+
+
+def test_totals_are_complete_while_a_batch_is_written(spark, tmp_path):
+    out, schema = str(tmp_path / "out"), "station string, lines long"
+    write = change_writer(out, full_every=2)
+    for batch, rows in enumerate([[("A", 1), ("B", 1)], [("A", 5)], [("C", 2)], [("B", 9)]]):
+        write(spark.createDataFrame(rows, schema), batch)
+    totals = lambda: sorted(tuple(r) for r in current_totals(spark, out, spark.createDataFrame([], schema).schema).collect())
+    assert totals() == [("A", 5), ("B", 9), ("C", 2)]
+    # Changes of a batch that is not published yet.
+    spark.createDataFrame([("A", 6)], schema).write.parquet(f"{out}/changes/batch=4")
+    assert totals() == [("A", 5), ("B", 9), ("C", 2)]
+    write(spark.createDataFrame([("A", 7)], schema), 4)
+    assert totals() == [("A", 7), ("B", 9), ("C", 2)]
