@@ -98,7 +98,7 @@ class Schedule:
     def _sent(self, phase: int, turns: np.ndarray) -> np.ndarray:
         """Tokens that each source has sent in a phase before each of these rounds."""
         whole, rest = np.divmod(self.takes[phase], self.rounds[phase])
-        return whole * turns[:, None] + rest * turns[:, None] // self.rounds[phase]
+        return whole * turns[:, None] + scaled_down(rest, turns[:, None], self.rounds[phase])[0]
 
     def runs(self, source: np.ndarray, first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
         """Tokens [first, first + n) of sources as runs: their rows, starts, lengths and places in the global order."""
@@ -108,10 +108,14 @@ class Schedule:
             lo, hi = np.maximum(first - start, 0), np.minimum(first + n - start, take)
             rows = np.flatnonzero(lo < hi)
             lo, hi, take, start = lo[rows], hi[rows], take[rows], start[rows]
-            turn = _scaled(lo, rounds, take)
-            count = _scaled(hi - 1, rounds, take) - turn + 1
+            # A source with less than a token a round sends each one in a round of its own.
+            turn, sparse = _scaled(lo, rounds, take), take < rounds
+            count = np.where(sparse, hi - lo, _scaled(hi - 1, rounds, take) - turn + 1)
             row = np.repeat(np.arange(len(rows)), count)
-            turns, back = np.unique(np.repeat(turn - np.cumsum(count) + count, count) + np.arange(count.sum()), return_inverse=True)
+            step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            turn, single = turn[row] + step, sparse[row]
+            turn[single] = _scaled((lo[row] + step)[single], rounds, take[row][single])
+            turns, back = np.unique(turn, return_inverse=True)
             sent, after = self._sent(phase, turns), self._sent(phase, turns + 1)
             ahead = self.bases[phase] + sent.sum(1)[:, None] + np.cumsum(after - sent, axis=1) - after  # of a source's token, less its number
             s = source[rows][row]
@@ -123,9 +127,22 @@ class Schedule:
 
 def _scaled(token: np.ndarray, rounds: int, take: np.ndarray) -> np.ndarray:
     """The round in which a source that sends ``take`` tokens in ``rounds`` sends this one."""
-    # ceil((token + 1) * rounds / take) - 1, in two steps so that products stay small
+    # ceil((token + 1) * rounds / take) - 1
     whole, rest = np.divmod(rounds, take)
-    return (token + 1) * whole + -(-(token + 1) * rest // take) - 1
+    part, left = scaled_down(token + 1, rest, take)
+    return (token + 1) * whole + part + (left > 0) - 1
+
+
+def scaled_down(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``divmod(a * b, c)`` of whole numbers from 0 to 2^61 with ``b <= c``, although ``a * b`` may not fit 64 bits.
+
+    An extended float gives the quotient but for its last digit.  What is left over
+    is small, so it comes out right from products that wrap around.
+    """
+    guess = np.floor(np.asarray(a, np.longdouble) * b / c).astype(np.int64)
+    with np.errstate(over="ignore"):
+        more, left = np.divmod(a * b - guess * c, c)
+    return guess + more, left
 
 
 def cut_runs(runs: tuple[np.ndarray, ...], edges: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -177,6 +194,8 @@ def pack_mixture(docs: DataFrame, definition: bytes, end_id: int = 1, window: in
             before, n = (batch.column(c).to_numpy() for c in ("before", "n"))
             source = np.array([schedule.order[s] for s in batch.column("source").to_pylist()], np.int64)
             runs = schedule.runs(source, before, n)
+            if runs[2].sum() != n.sum():
+                raise ValueError(f"{n.sum()} tokens to pack, {runs[2].sum()} placed")
             runs = cut_runs(runs, runs[3] - runs[3] % window + window)
             for start in tail.tolist():
                 runs = cut_runs(runs, np.full(len(runs[3]), start))

@@ -3,8 +3,8 @@
 A byte-level BPE tokenizer treats a text piece by piece, and a piece never
 spans a space that stands before a visible character.  Texts are therefore
 cut at such spaces, and each distinct segment is resolved once per Python
-worker and then found by its 64-bit hash.  Nothing is truncated: the values of
-all segments together are those of the whole text.
+worker.  Later it is found by a 64-bit hash and compared byte by byte.  Nothing is
+truncated: the values of all segments together are those of the whole text.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from fumewatch.llm.text import span_hashes, text_buffer
+from fumewatch.llm.text import same_bytes, span_hashes, text_buffer
 
 # The published split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 TABLE_SLOTS = 1 << 21
 POOL_VALUES = 1 << 23
+# Bytes of remembered segments, and the longest segment worth remembering.
+POOL_BYTES = 1 << 25
+LONGEST = 1 << 12
 
 
 class Vocabulary:
@@ -63,6 +66,8 @@ class SegmentTable:
         self.keys = np.zeros(TABLE_SLOTS, np.uint64)
         self.at, self.count = np.zeros(TABLE_SLOTS, np.int64), np.zeros(TABLE_SLOTS, np.int32)
         self.pool, self.used = np.empty(POOL_VALUES, dtype), 0
+        self.text_at, self.text_n = np.zeros(TABLE_SLOTS, np.int32), np.zeros(TABLE_SLOTS, np.int16)
+        self.text, self.text_used = np.empty(POOL_BYTES, np.uint8), 0
 
     def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
@@ -81,26 +86,46 @@ class SegmentTable:
         self.used += len(values)
         return at, counts
 
+    def _remember(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, slots: np.ndarray, at: np.ndarray, count: np.ndarray) -> None:
+        ends = self.text_used + np.cumsum(np.where(lengths <= LONGEST, lengths, 0))
+        kept = np.flatnonzero((lengths <= LONGEST) & (ends <= POOL_BYTES))
+        if len(kept):
+            n, to = lengths[kept], ends[kept] - lengths[kept]
+            before = np.cumsum(n) - n
+            self.text[self.text_used : self.text_used + n.sum()] = data[np.repeat(starts[kept] - before, n) + np.arange(n.sum())]
+            self.text_used += int(n.sum())
+            # Of two segments for one slot the last one stays, with all that belongs to it.
+            _, last = np.unique(slots[kept][::-1], return_index=True)
+            kept, to = kept[::-1][last], to[::-1][last]
+            slot = slots[kept]
+            self.keys[slot], self.at[slot], self.count[slot] = keys[kept], at[kept], count[kept]
+            self.text_at[slot], self.text_n[slot] = to, lengths[kept]
+
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Values of all texts end to end, and the n + 1 offsets of the texts in them."""
         data, offsets = text_buffer(column)
         if not len(data):
             return self.pool[:0], np.zeros(len(offsets), np.int64)
-        if self.used > POOL_VALUES // 2:
-            self.keys[:], self.used, self.pool = 0, 0, self.pool[:POOL_VALUES]
+        if self.used > POOL_VALUES // 2 or self.text_used > POOL_BYTES // 2:
+            self.keys[:], self.used, self.text_used, self.pool = 0, 0, 0, self.pool[:POOL_VALUES]
         starts = self._starts(data, offsets)
-        ends = np.append(starts[1:], len(data))
-        keys = np.maximum(span_hashes(data, starts, ends), np.uint64(1))
+        lengths = np.diff(starts, append=len(data))
+        keys = np.maximum(span_hashes(data, starts, starts + lengths), np.uint64(1))
         slots = (keys & np.uint64(TABLE_SLOTS - 1)).astype(np.int64)
         at, count = self.at[slots], self.count[slots]
-        missing = np.flatnonzero(self.keys[slots] != keys)
-        if len(missing):
+        known = (self.keys[slots] == keys) & (self.text_n[slots] == lengths)
+        known[known] = same_bytes(data, starts[known], self.text, self.text_at[slots[known]], lengths[known])
+        missing, raw = np.flatnonzero(~known), data.tobytes()
+        while len(missing):
             _, first, inverse = np.unique(keys[missing], return_index=True, return_inverse=True)
             new = missing[first]
-            raw = data.tobytes()
-            new_at, new_count = self._learn([raw[s:e] for s, e in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
-            at[missing], count[missing] = new_at[inverse], new_count[inverse]
-            self.keys[slots[new]], self.at[slots[new]], self.count[slots[new]] = keys[new], new_at, new_count
+            new_at, new_count = self._learn([raw[s : s + n] for s, n in zip(starts[new].tolist(), lengths[new].tolist(), strict=True)])
+            # Segments that only share the hash are left to the next turn.
+            alike = lengths[missing] == lengths[new][inverse]
+            alike[alike] = same_bytes(data, starts[missing[alike]], data, starts[new[inverse[alike]]], lengths[missing[alike]])
+            at[missing[alike]], count[missing[alike]] = new_at[inverse[alike]], new_count[inverse[alike]]
+            self._remember(data, starts[new], lengths[new], keys[new], slots[new], new_at, new_count)
+            missing = missing[~alike]
         before = np.concatenate([np.zeros(1, np.int64), np.cumsum(count, dtype=np.int64)])
         values = self.pool[np.repeat(at - before[:-1], count) + np.arange(before[-1])]
         return values, before[np.searchsorted(starts, offsets)]

@@ -71,6 +71,22 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return mix64(out)
 
 
+def same_bytes(left: np.ndarray, left_starts: np.ndarray, right: np.ndarray, right_starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which byte ranges of ``left`` equal those of ``right``; the ranges of a pair have one length, at least 1."""
+    equal = np.ones(len(lengths), bool)
+    ends = np.cumsum(lengths)
+    i = 0
+    while i < len(lengths):  # in steps, as positions take eight times the room of their bytes
+        done = ends[i - 1] if i else 0
+        j = max(i + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, side="right")))
+        before = ends[i:j] - lengths[i:j] - done
+        step = np.arange(ends[j - 1] - done)
+        a, b = (np.repeat(x[i:j] - before, lengths[i:j]) + step for x in (left_starts, right_starts))
+        equal[i:j] = ~np.logical_or.reduceat(left[a] != right[b], before)
+        i = j
+    return equal
+
+
 # Letters and digits in ASCII and every byte of a non-ASCII character make words.
 _WORD = np.zeros(256, bool)
 for _low, _high in ((48, 58), (65, 91), (97, 123), (128, 256)):
@@ -102,6 +118,10 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.starts, self.ends, _FOLDED)
 
+    def folded(self) -> np.ndarray:
+        """The bytes of the texts with A-Z in lower case."""
+        return np.where((self.data >= 65) & (self.data < 91), self.data + np.uint8(32), self.data)
+
     def prefix_hashes(self, n: int) -> np.ndarray:
         """Hashes of the first ``n`` bytes of each word."""
         return span_hashes(self.data, self.starts, np.minimum(self.ends, self.starts + n), _FOLDED)

@@ -9,14 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fumewatch.llm.text import Words
+from fumewatch.llm.text import Words, same_bytes
 
 # Items go to every task in blocks of about this many bytes of text.
 ITEM_BYTES = 16 << 20
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
-
 
 def item_blocks(items: DataFrame, max_bytes: int = ITEM_BYTES) -> Iterator[pa.Table]:
     """``item_id`` and ``text`` of all items, in blocks that may be broadcast.
@@ -30,12 +27,6 @@ def item_blocks(items: DataFrame, max_bytes: int = ITEM_BYTES) -> Iterator[pa.Ta
         yield (rows if n == 1 else rows.filter(F.pmod(F.xxhash64("text"), F.lit(n)) == i)).toArrow()
 
 
-def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions of all bytes of these ranges, end to end."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
-
-
 class WordIndex:
     """The distinct words of some texts, numbered from 0; ASCII case is ignored.
 
@@ -74,11 +65,6 @@ class WordIndex:
     def _equal(self, words: Words, which: np.ndarray, at: np.ndarray) -> np.ndarray:
         lengths = words.ends[which] - words.starts[which]
         equal = lengths == self.lengths[at]
-        same = np.flatnonzero(equal)
-        # In steps, as the positions of all bytes take eight times their room.
-        for part in np.array_split(same, len(same) // (1 << 17) + 1):
-            if len(part):
-                n = lengths[part]
-                differ = _FOLD[words.data[_gather(words.starts[which[part]], n)]] != self.data[_gather(self.starts[at[part]], n)]
-                equal[part] = np.add.reduceat(differ, np.cumsum(n) - n, dtype=np.int64) == 0
+        which, at = which[equal], at[equal]
+        equal[equal] = same_bytes(words.folded(), words.starts[which], self.data, self.starts[at], lengths[equal])
         return equal

@@ -3,12 +3,15 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from fumewatch.llm.best_fit_packing import CapacityTree, best_fit_decreasing, pack_best_fit
 from fumewatch.llm.mixture_packing import Schedule, pack_mixture
 from fumewatch.llm.queries import tokenizer_definition
+from fumewatch.llm.segments import worker_id_table
+from fumewatch.llm.text import span_hashes, text_buffer
 from fumewatch.llm.token_counts import count_tokens
 
 TEXTS = [None, "", " ", "a  b", "don't  \n stop", "x <|endoftext|> y", "a  <|endoftext|>", "ÄÖ ß 　 z", "🙂 🙂🙂 !!", "q" * 3000, "word " * 3000, "tail  ", "tail  "]
@@ -69,6 +72,37 @@ def test_schedule_covers_all_places_and_holds_the_mixture(weights):
     assert max(abs(x - (75 if weights else 83)) for x in share) <= 2
 
 
+@pytest.mark.parametrize("totals", [{"a": 10**14}, {str(i): 10**14 + i for i in range(20)}, {"a": 10**14, "b": 3, None: 10**9 + 7}])
+def test_schedule_places_every_token_of_a_huge_corpus(totals):
+    schedule, places = Schedule(totals, 2048), []
+    for s, n in totals.items():
+        for first in {0, n // 2, max(0, n - 5000)}:
+            size = min(5000, n - first)
+            _, at, length, place = schedule.runs(np.array([schedule.order[s]]), np.array([first]), np.array([size]))
+            assert length.sum() == size and at.min() == first
+            places += [(int(p), int(p + k)) for p, k in zip(place, length, strict=True)]
+    places.sort()
+    assert places[0][0] == 0 and places[-1][1] == sum(totals.values())
+    assert all(end <= start for (_, end), (start, _) in zip(places, places[1:], strict=False))
+
+
+def test_texts_with_equal_hashes_keep_their_own_tokens(spark, definition):
+    """The Thue-Morse word and its inverse have the same polynomial modulo 2^64."""
+    word = "".join("th"[i.bit_count() % 2] for i in range(2048))
+    texts = [word, word.translate(str.maketrans("th", "ht"))]
+    column = pa.array(texts)
+    data, offsets = text_buffer(column)
+    assert len(set(span_hashes(data, offsets[:-1], offsets[1:]).tolist())) == 1
+    tokenizer = Tokenizer.from_str(definition.decode())
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    table = worker_id_table(definition)
+    for given in (column, column[:1], column[1:]):
+        values, ends = table(given)
+        assert [values[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False)] == [expected[texts.index(t)] for t in given.to_pylist()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in count_tokens(docs, definition, 512).collect()} == dict(enumerate(map(len, expected)))
+
+
 def test_best_fit_rows_restore_documents(docs, definition):
     ids, got = expected(definition, 9), defaultdict(dict)
     for r in pack_best_fit(docs, definition, end_id=9, width=256).collect():
