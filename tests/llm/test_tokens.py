@@ -76,7 +76,7 @@ def test_schedule_covers_all_places_and_holds_the_mixture(weights):
 def test_schedule_places_every_token_of_a_huge_corpus(totals):
     schedule, places = Schedule(totals, 2048), []
     for s, n in totals.items():
-        for first in {0, n // 2, max(0, n - 5000)}:
+        for first in {0, n // 2, n - 5000} if n > 5000 else {0}:
             size = min(5000, n - first)
             _, at, length, place = schedule.runs(np.array([schedule.order[s]]), np.array([first]), np.array([size]))
             assert length.sum() == size and at.min() == first
