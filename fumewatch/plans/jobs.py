@@ -12,13 +12,13 @@ per-station reports shuffle, and those shuffle by file or aggregate first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fumewatch.operators.event_time import feed_watermarks, gate_station_files
-from fumewatch.operators.feeds import arrival_order, line_counts, union_feeds
+from fumewatch.operators.feeds import arrival_order, connect_feeds, line_counts
 from fumewatch.operators.layouts import (
     CO_T_LONG,
     SHORT_LINE,
@@ -31,7 +31,7 @@ from fumewatch.operators.layouts import (
     parse_readings,
     rejects,
 )
-from fumewatch.operators.patterns import as_match_record, match
+from fumewatch.operators.patterns import as_match_record, match, process_matches, select_matches
 from fumewatch.plans.alerts import (
     JobPreset,
     batch_pollution_preset,
@@ -48,6 +48,7 @@ from fumewatch.plans.alerts import (
     station_alert_text,
     structured_alert_text,
 )
+from fumewatch.session import stored
 from fumewatch.sources.paths import has_hidden_segment
 from fumewatch.sources.registry import (
     feed_registry,
@@ -55,7 +56,9 @@ from fumewatch.sources.registry import (
     latest_versions,
     station_files,
     station_lines,
+    version_chain,
 )
+from fumewatch.sources.sinks import sized_broadcast
 from fumewatch.sources.tables import floor_div
 
 # ---------------------------------------------------------------------------
@@ -226,8 +229,8 @@ def high_co_per_station(lines: DataFrame, registry: DataFrame) -> DataFrame:
     parsed = fail_on_short_line(parsed)
     readings = default_malformed(parsed, preset.sentinel)
     alerts = match(readings, preset.pattern)
-    return alerts.select("station", "source", "line_no", "co",
-                         station_alert_text(F.col("co"), F.col("station")).alias("alert"))
+    return select_matches(alerts, ["station", "source", "line_no", "co",
+                                   station_alert_text(F.col("co"), F.col("station")).alias("alert")])
 
 
 # -- bounded pollution-alert job (drop bad numbers, fail on short lines) ----
@@ -244,8 +247,8 @@ def batch_pollution_alerts(lines: DataFrame, registry: DataFrame) -> DataFrame:
     parsed = _bounded_pollution_parsed(lines, registry)
     parsed = fail_on_short_line(parsed)
     alerts = match(drop_malformed(parsed), preset.pattern)
-    return alerts.select("station", "source", "line_no", "co",
-                         pollution_alert_text(F.col("station"), F.col("co")).alias("alert"))
+    text = pollution_alert_text(F.col("station"), F.col("co"))
+    return process_matches(alerts, F.array(text), keep=["station", "source", "line_no", "co"], out_col="alert")
 
 
 def interval_rejects(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -308,31 +311,26 @@ def interval_station_summary(lines: DataFrame, registry: DataFrame) -> DataFrame
     """Per station, in one pass over every file version: the bounded job's
     lines, drops and alerts over the latest versions, and the watched job's
     alerts and placeholder alerts over every version."""
-    tagged = station_lines(lines, registry, latest_only=False)
-    latest = tagged.groupBy("source").agg(F.max("modified_at").alias("_latest"))
-    tagged = tagged.join(latest, "source").withColumn("_is_latest", F.col("modified_at") == F.col("_latest"))
+    old = version_chain(lines).where("newer is not null").select("source", "modified_at", F.lit(True).alias("_old"))
+    tagged = station_lines(lines, registry, latest_only=False).join(sized_broadcast(stored(old)), ["source", "modified_at"], "left")
+    tagged = tagged.withColumn("_is_latest", F.col("_old").isNull())
     bounded = parse_readings(tagged, batch_pollution_preset().layout).select(
         "station", "source", "modified_at", "line_no", "line", "_is_latest",
         F.col("co").alias("_co_bounded"), F.col("error").alias("_err_bounded"))
     both = parse_readings(bounded, T_CO_INT)
     watched = F.when(F.col("error").isNull(), F.col("co")).otherwise(F.lit(0))
     short = F.col("_err_bounded") == SHORT_LINE
-    summary = both.groupBy("station").agg(
+    summary = stored(both.groupBy("station").agg(
         F.count(F.when(F.col("_is_latest"), 1)).alias("lines"),
         F.count(F.when(F.col("_is_latest") & (F.col("_err_bounded") == "bad_number"), 1)).alias("dropped"),
         F.count(F.when(F.col("_is_latest") & (F.col("_co_bounded") < 100), 1)).alias("alerts_100"),
         F.count(F.when(watched < 120, 1)).alias("alerts_120"),
         F.count(F.when((watched < 120) & F.col("error").isNotNull(), 1)).alias("sentinel_alerts"),
         F.count(F.when(short, 1)).alias("_short"),
-    )
+    ))
     # A short line anywhere fails the jobs, and the report then has no rows.
-    any_short = summary.agg(F.sum("_short").alias("_any_short")).withColumn("_one", F.lit(1))
-    return (
-        summary.withColumn("_one", F.lit(1))
-        .join(F.broadcast(any_short), "_one")
-        .where(F.coalesce(F.col("_any_short"), F.lit(0)) == 0)
-        .drop("_one", "_any_short", "_short")
-    )
+    fails = not summary.where("_short > 0").isEmpty()
+    return summary.where(F.lit(not fails)).drop("_short")
 
 
 # -- unkeyed low-pollution job over one watched tree ------------------------
@@ -402,12 +400,11 @@ def monitor_rejects(lines: DataFrame, registry: DataFrame, layout: Layout | None
 
 def canonical_readings_union(co_lines: DataFrame, interval_lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Good readings of both station layouts, bag union, co as a double."""
-    def good(lines: DataFrame, layout: Layout) -> DataFrame:
-        tagged = station_lines(lines, registry, latest_only=True)
-        return drop_malformed(parse_readings(tagged, layout)).select(
+    def good(layout: Layout) -> Callable[[DataFrame], DataFrame]:
+        return lambda lines: drop_malformed(parse_readings(station_lines(lines, registry, latest_only=True), layout)).select(
             "station", "source", "line_no", F.col("co").cast("double").alias("co"), "t")
 
-    return union_feeds(good(co_lines, CO_T_LONG), good(interval_lines, T_CO_INT))
+    return connect_feeds(co_lines, interval_lines, on_left=good(CO_T_LONG), on_right=good(T_CO_INT))
 
 
 # -- a batch cycle of the changed-file watcher ------------------------------
@@ -456,3 +453,9 @@ def weekly_rescans(lines: DataFrame, registry: DataFrame) -> DataFrame:
     chosen = newest.join(marks, "cycle").where(F.col("mark").isNull() | (F.col("modified_at") > F.col("mark")))
     tagged = station_lines(lines.join(chosen, ["source", "modified_at"]), registry, latest_only=False)
     return tagged.select("cycle", "mark", "station", "source", "modified_at", "line_no", "line")
+
+
+def run_weekly_rescans(lines: DataFrame, registry: DataFrame) -> tuple[DataFrame, object]:
+    """The lines of all :func:`weekly_rescans`, and the mark that the next cycle starts from (none if nothing was read)."""
+    changed = weekly_rescans(lines, registry)
+    return changed, next_high_water_mark(changed, None)

@@ -173,3 +173,14 @@ def test_totals_are_complete_while_a_batch_is_written(spark, tmp_path):
     assert totals() == [("A", 5), ("B", 9), ("C", 2)]
     write(spark.createDataFrame([("A", 7)], schema), 4)
     assert totals() == [("A", 7), ("B", 9), ("C", 2)]
+
+
+def test_match_records_and_placeholders_by_hand(spark, registry, co_lines):
+    records = jobs.low_co_matches(co_lines, registry).orderBy("line_no").collect()
+    assert [(r.source, r.line_no, {step: [tuple(x) for x in found] for step, found in r.match.items()}) for r in records] == [
+        ("/co/a/2", 2, {"first": [("A", 11.0, 4000)]}), ("/co/a/1", 1, {"first": [("A", 54.0, 3000)]})][::-1]
+    lines = _lines(spark, [("/d/1", 1, ["5,7.5", "x,1", "9", "6,200"]), ("/d/_hidden", 1, ["1,1"]), ("/d/.h/2", 1, ["1,1"])])
+    readings = jobs.decimal_readings(lines).orderBy("line_no").collect()
+    assert [(r.line_no, r.co, r.t) for r in readings] == [(1, 7.5, 5), (2, 0.0, 0), (3, 0.0, 0), (4, 200.0, 6)]
+    records = jobs.global_matches(lines).orderBy("line_no").collect()
+    assert [tuple(r.match["uno"][0]) for r in records] == [(7.5, 5), (0.0, 0), (0.0, 0)]

@@ -37,6 +37,8 @@ def test_weekly_rescans_by_hand(spark):
     got = [(r.cycle, r.mark, r.station, r.line_no, r.line) for r in found]
     assert got == [(_at(5), None, "A", 1, "lands just in time"), (_at(12), _at(3), "A", 1, "grown"),
                    (_at(12), _at(3), "A", 2, "grown"), (_at(12), _at(3), "B", 1, "lands above the mark")]
+    assert jobs.run_weekly_rescans(lines, registry)[1] == _at(8)
+    assert jobs.run_weekly_rescans(lines.limit(0), registry)[1] is None
 
 
 def test_weekly_rescans_equal_a_chain_of_cycles(spark, small_tables):
