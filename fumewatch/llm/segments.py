@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TABLE_SLOTS = 1 << 21
 POOL_VALUES = 1 << 23
 # Bytes of remembered segments, and the longest segment worth remembering.
-POOL_BYTES = 1 << 25
+POOL_BYTES = 1 << 23
 LONGEST = 1 << 12
 
 
@@ -64,7 +64,7 @@ class SegmentTable:
         self.visible = np.ones(257, bool)
         self.visible[[*range(33), 0xC2, 0xE1, 0xE2, 0xE3, 256, *(s.encode()[0] for s in special)]] = False
         self.keys = np.zeros(TABLE_SLOTS, np.uint64)
-        self.at, self.count = np.zeros(TABLE_SLOTS, np.int64), np.zeros(TABLE_SLOTS, np.int32)
+        self.at, self.count = np.zeros(TABLE_SLOTS, np.int32), np.zeros(TABLE_SLOTS, np.int32)
         self.pool, self.used = np.empty(POOL_VALUES, dtype), 0
         self.text_at, self.text_n = np.zeros(TABLE_SLOTS, np.int32), np.zeros(TABLE_SLOTS, np.int16)
         self.text, self.text_used = np.empty(POOL_BYTES, np.uint8), 0

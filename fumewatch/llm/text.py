@@ -73,18 +73,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
 
 def same_bytes(left: np.ndarray, left_starts: np.ndarray, right: np.ndarray, right_starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Which byte ranges of ``left`` equal those of ``right``; the ranges of a pair have one length, at least 1."""
-    equal, rest = np.ones(len(lengths), bool), np.arange(len(lengths))
-    eights = [np.ndarray(len(x) + 1, "<u8", np.append(x, np.zeros(8, np.uint8)), strides=(1,)) for x in (left, right)] if len(rest) else []
-    for at in range(0, 64, 8):  # eight bytes at a time, as most ranges are short
-        if not len(rest):
-            return equal
-        differ = eights[0][left_starts[rest] + at] ^ eights[1][right_starts[rest] + at]
-        over = np.maximum(8 - (lengths[rest] - at), 0).astype(np.uint64) * np.uint64(8)
-        equal[rest] = differ << over == 0
-        rest = rest[equal[rest] & (lengths[rest] > at + 8)]
-    for i in rest.tolist():
-        a, b, n = int(left_starts[i]), int(right_starts[i]), int(lengths[i])
-        equal[i] = np.array_equal(left[a : a + n], right[b : b + n])
+    equal = np.ones(len(lengths), bool)
+    eights = [np.ndarray(len(x) + 1, "<u8", np.append(x, np.zeros(8, np.uint8)), strides=(1,)) for x in (left, right)] if len(equal) else []
+    for begin in range(0, len(lengths), BLOCK_BYTES // 16):  # in parts, which bounds memory
+        rest = np.arange(begin, min(begin + BLOCK_BYTES // 16, len(lengths)))
+        for at in range(0, 64, 8):  # eight bytes at a time, as most ranges are short
+            differ = eights[0][left_starts[rest] + at] ^ eights[1][right_starts[rest] + at]
+            over = np.maximum(8 - (lengths[rest] - at), 0).astype(np.uint64) * np.uint64(8)
+            equal[rest] = differ << over == 0
+            rest = rest[equal[rest] & (lengths[rest] > at + 8)]
+        for i in rest.tolist():
+            a, b, n = int(left_starts[i]), int(right_starts[i]), int(lengths[i])
+            equal[i] = np.array_equal(left[a : a + n], right[b : b + n])
     return equal
 
 
