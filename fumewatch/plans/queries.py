@@ -158,6 +158,11 @@ def high_co_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.high_co_episodes(*_co(spark, tables_dir))
 
 
+def throttled_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """co_lines readings above 50, at most one an hour for each station."""
+    return readings.throttled_alerts(*_co(spark, tables_dir))
+
+
 def daily_peak_8h_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The highest 8-hour mean of each station and day in interval_lines."""
     return readings.daily_peak_8h_mean(*_interval(spark, tables_dir))

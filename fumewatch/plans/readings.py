@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fumewatch.operators.feeds import union_feeds
 from fumewatch.operators.layouts import CO_T_INT, T_CO_INT, Layout, drop_malformed, parse_readings
 from fumewatch.operators.ordered import carried_value, running_count
+from fumewatch.plans.alerts import station_alert_text
 from fumewatch.session import stored
 from fumewatch.sources.registry import feed_registry, station_lines
 from fumewatch.sources.tables import floor_div
@@ -64,6 +65,53 @@ def rapid_rises(lines: DataFrame, registry: DataFrame, low: int = 55, high: int
                         F.col("_seen.t").alias("low_t"), F.col("_seen.co").alias("low_co"))
 
 
+def throttled_alerts(lines: DataFrame, registry: DataFrame, above: int = 50, every_ms: int = HOUR_MS) -> DataFrame:
+    """``<co>,<t>`` readings above ``above`` that are sent when a station may alert
+    once in ``every_ms``, with the number ``held_back`` until the next one is sent.
+
+    Which reading is sent depends on the one sent before, but time cut into slots of
+    ``every_ms`` has at most one in a slot, and the first after an empty slot is always
+    sent.  From there on, each reading points to the one that would be sent next;
+    doubling the pointers finds all that are reached in a few joins, also for a
+    station whose alerts never pause.
+    """
+    high = station_readings(lines, registry, CO_T_INT).where(F.col("co") > above)
+    times = high.groupBy("station", "t").agg(F.min(F.struct("modified_at", "source", "line_no", "co")).alias("reading"), F.count(F.lit(1)).alias("n"))
+    times = stored(times.withColumn("slot", floor_div(F.col("t"), every_ms)))
+    slots = times.groupBy("station", "slot").agg(F.min("t").alias("t"))
+    before = F.lag("slot").over(Window.partitionBy("station").orderBy("slot"))
+    slots = stored(slots.withColumn("opens", F.coalesce(before < F.col("slot") - 1, F.lit(True))))
+    sent, jumps = slots.where("opens").select("station", "t"), stored(_next_sent(times, slots, every_ms))
+    while not jumps.isEmpty():
+        sent = stored(sent.union(sent.join(jumps, ["station", "t"]).select("station", "to")))
+        onward = jumps.select("station", F.col("t").alias("to"), F.col("to").alias("further"))
+        jumps = stored(jumps.join(onward, ["station", "to"]).select("station", "t", F.col("further").alias("to")))
+
+    # A slot's readings from the sent one on belong to it, those before to the last one sent earlier.
+    sent = sent.select("station", floor_div(F.col("t"), every_ms).alias("slot"), F.col("t").alias("sent_t"))
+    placed = times.join(sent, ["station", "slot"], "left").withColumn("after", F.coalesce(F.col("t") >= F.col("sent_t"), F.lit(False)))
+    is_sent = F.when(F.col("t") == F.col("sent_t"), F.struct("t", "reading"))
+    parts = placed.groupBy("station", "slot", "after").agg(F.sum("n").alias("n"), F.max(is_sent).alias("sent"))
+    latest = F.last("sent", ignorenulls=True).over(Window.partitionBy("station").orderBy("slot", "after"))
+    alerts = parts.withColumn("sent", latest).groupBy("station", "sent").agg((F.sum("n") - 1).alias("held_back"))
+    return alerts.select("station", "sent.reading.source", "sent.reading.line_no", "sent.t",
+                         station_alert_text(F.col("sent.reading.co"), F.col("station")).alias("alert"), "held_back")
+
+
+def _next_sent(times: DataFrame, slots: DataFrame, every_ms: int) -> DataFrame:
+    """For each time the next one at least ``every_ms`` later, as ``to``, unless an empty slot lies between."""
+    place = F.pmod("t", F.lit(every_ms)).alias("place")
+    none = F.lit(None).cast("bigint")
+    found = times.select("station", "slot", place, none.alias("t"), F.col("t").alias("to"))
+    asking = times.select("station", (F.col("slot") + 1).alias("slot"), place, "t", none.alias("to"))
+    # Downwards, so that what was seen last is the next later time; equal times come before who asks.
+    downwards = Window.partitionBy("station", "slot").orderBy(F.desc("place"), F.col("t").isNotNull())
+    in_slot = found.union(asking).withColumn("to", F.last("to", ignorenulls=True).over(downwards.rowsBetween(Window.unboundedPreceding, 0)))
+    following = slots.where("not opens").select("station", (F.col("slot") - 1).alias("slot"), F.col("t").alias("first_t"))
+    asked = in_slot.where("t is not null").join(following, ["station", "slot"], "left")
+    return asked.select("station", "t", F.coalesce("to", "first_t").alias("to")).where("to is not null")
+
+
 def local_excess(co_lines: DataFrame, interval_lines: DataFrame, registry: DataFrame, background: str) -> DataFrame:
     """Every ``<co>,<t>`` reading beside the latest ``<t>,<co>`` reading of the
     ``background`` station that is not newer; nulls when there is none.

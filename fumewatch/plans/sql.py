@@ -268,6 +268,24 @@ h AS (SELECT *, place - row_number() OVER ({_BY_TIME}) AS run FROM n WHERE co >
 SELECT station, arg_min(source, place) AS source, arg_min(line_no, place) AS line_no, min(t) AS start_t,
        max(t) AS end_t, count(*) AS readings, max(co) AS peak_co FROM h GROUP BY station, run"""
 
+THROTTLED_ALERTS = f"""
+WITH RECURSIVE {_good('good', 'co_lines', _co_t_int)},
+h AS (SELECT *, row_number() OVER ({_BY_TIME}) AS place, t::HUGEINT + 3600000 AS free_t FROM good WHERE co > 50),
+f AS (SELECT station, t::HUGEINT AS t, min(place) AS place FROM h GROUP BY station, t),
+n AS (SELECT h.station, h.place, f.place AS next FROM h ASOF LEFT JOIN f ON h.station = f.station AND h.free_t <= f.t),
+s AS (SELECT station, place, next FROM n WHERE place = 1
+      UNION ALL SELECT n.station, n.place, n.next FROM s JOIN n ON n.station = s.station AND n.place = s.next),
+c AS (SELECT station, max(place) AS places FROM h GROUP BY station)
+SELECT station, source, line_no, t, 'Station alert - CO: ' || CAST(co AS VARCHAR) || ', Name: ' || station AS alert,
+       coalesce(next, places + 1) - place - 1 AS held_back FROM s JOIN h USING (station, place) JOIN c USING (station)"""
+
+READING_HISTORY = f"""
+WITH {_good('a', 'co_lines', _co_t_int)},
+{_good('b', 'interval_lines', _t_co_int)},
+{_good('c', 'live_lines', _t_co_int)}
+SELECT station, t, arg_max(co, (modified_at, source, line_no)) AS co, count(*) AS copies
+FROM (FROM a UNION ALL FROM b UNION ALL FROM c) GROUP BY station, t"""
+
 DAILY_PEAK_8H_MEAN = f"""
 WITH {_good('good', 'interval_lines', _t_co_int)},
 h AS (SELECT station, CAST(floor(t::HUGEINT / 3600000) AS BIGINT) AS hour, avg(co) AS mean FROM good GROUP BY ALL),
@@ -357,6 +375,8 @@ ORACLE_SQL: dict[str, str] = {
     "unregistered_feeds": UNREGISTERED_FEEDS,
     "events_as_readings": EVENTS_AS_READINGS,
     "high_co_episodes": HIGH_CO_EPISODES,
+    "throttled_alerts": THROTTLED_ALERTS,
+    "reading_history": READING_HISTORY,
     "alert_changes": ALERT_CHANGES,
     "daily_peak_8h_mean": DAILY_PEAK_8H_MEAN,
     "rapid_rises": RAPID_RISES,

@@ -88,7 +88,7 @@ def ordered_batch_writer(out_dir: str, order: Sequence[str] = ARRIVAL_ORDER, fmt
     return write
 
 
-def change_writer(out_dir: str, key: str = "station", full_every: int = 32):
+def change_writer(out_dir: str, key: str | list[str] = "station", full_every: int = 32):
     """A ``foreachBatch`` function that keeps a table of totals current by its changes.
 
     Each batch writes only the rows it changed, under its own number.  It counts
@@ -110,7 +110,7 @@ def change_writer(out_dir: str, key: str = "station", full_every: int = 32):
     return write
 
 
-def current_totals(spark: SparkSession, out_dir: str, schema: StructType, key: str = "station", upto: int | None = None) -> DataFrame:
+def current_totals(spark: SparkSession, out_dir: str, schema: StructType, key: str | list[str] = "station", upto: int | None = None) -> DataFrame:
     """The latest row of every ``key`` that :func:`change_writer` has published (up to batch ``upto``)."""
     published = spark.read.schema("base long, batch long").parquet(f"{out_dir}/published")
     published = published.where(F.col("batch") <= upto) if upto is not None else published

@@ -39,6 +39,7 @@ QUERIES = {
     "unregistered_feeds": q.unregistered_feeds,
     "events_as_readings": q.events_as_readings_query,
     "high_co_episodes": q.high_co_episodes,
+    "throttled_alerts": q.throttled_alerts,
     "alert_changes": q.alert_changes,
     "daily_peak_8h_mean": q.daily_peak_8h_mean,
     "rapid_rises": q.rapid_rises,

@@ -44,6 +44,21 @@ def test_one_endless_episode_spans_all_ranges(spark, registry):
     assert _rows(readings.high_co_episodes(lines, registry, n_ranges=5), "station") == [("A", "/a/x", 1, 0, 1999, 2000, 77)]
 
 
+def test_alerts_at_most_once_an_hour(spark, registry):
+    # One endless chain of alerts, a pause, two readings of one time, and the ends of 64-bit time.
+    times = [*range(-HOUR * 3, HOUR * 40, 700_000), HOUR * 50 + 5, HOUR * 50 + 5, HOUR * 51 + 4, HOUR * 51 + 5, HOUR * 53 + 3, 2**63 - 1, -(2**63)]
+    lines = spark.createDataFrame(_file("/a/x", 0, [f"{60 + i},{t}" for i, t in enumerate(times)] + ["50,0", "9,x"]) + _file("/b/y", 0, ["80,7"]), LINES)
+    expected, free = [], None
+    for t, i in sorted((t, i) for i, t in enumerate(times)):
+        if free is None or t >= free:
+            expected.append(["A", "/a/x", i + 1, t, f"Station alert - CO: {60 + i}, Name: A", 0])
+            free = t + HOUR
+        else:
+            expected[-1][-1] += 1
+    got = _rows(readings.throttled_alerts(lines, registry), "station", "t")
+    assert got == [tuple(row) for row in expected] + [("B", "/b/y", 1, 7, "Station alert - CO: 80, Name: B", 0)]
+
+
 def test_peak_needs_six_of_eight_hours(spark, registry):
     def hours(name, present):
         return _file(name, 0, [f"{h * HOUR + 5},{co}" for h, co in present])
