@@ -15,6 +15,7 @@ A query whose first leaves are small goes on until they hold enough rows.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from fumewatch.llm.vectors import FOUND, TopK, matrix, merged
 from fumewatch.session import checkpoint_dir
 
-SAMPLE_ROWS, BRANCHES, LEAF_SAMPLE, MAX_LEAVES = 16_384, 8, 16, 128
+# Leaves grow with the square root of the table, up to about MOST_SAMPLED / LEAF_SAMPLE.
+LEAST_SAMPLED, MOST_SAMPLED, LEAST_LEAVES = 16_384, 65_536, 128
+BRANCHES, LEAF_SAMPLE = 8, 16
 CALIBRATION_QUERIES = 200
 CHUNK_ROWS, BLOCK_QUERIES = 8192, 8192
 
@@ -126,23 +129,34 @@ def _true_neighbours(index: DataFrame, queries: pa.Table, k: int) -> list[list[i
 def approximate_top_k(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
     """About the k candidates with the largest inner product for every query.
 
-    Both tables have ``vec_id`` (unique) and ``embedding``, arrays of doubles of
-    one length without nulls.  ``recall`` is the share of true neighbours that
+    Both tables have ``vec_id`` (unique) and ``embedding``, arrays of doubles
+    without nulls.  A query meets only vectors of its own length; each length has a
+    tree of its own.  ``recall`` is the share of true neighbours that
     the calibration queries must reach; at 1.0 the visit covers all that they
     need.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     inner product in double precision, ties to the smaller id; a query is not
     its own candidate.  An empty table gives no rows.
 
-    The tree is fitted to at most ``SAMPLE_ROWS`` vectors and has at most about
-    ``MAX_LEAVES`` leaves; a leaf with many rows is searched in chunks.
+    A tree is fitted to at most ``MOST_SAMPLED`` vectors.  Its leaves grow in number
+    with the square root of the table, so a query meets a shrinking part of it; a leaf
+    with many rows is searched in chunks.
     """
-    spark = vectors.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(vectors.sparkSession)
+    width = F.size("embedding")
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for (length,) in queries.select(width).distinct().collect():
+        found = found.union(_search_tree(vectors.filter(width == length), queries.filter(width == length), k, recall))
+    return found
+
+
+def _search_tree(vectors: DataFrame, queries: DataFrame, k: int, recall: float) -> DataFrame:
+    """:func:`approximate_top_k` for vectors of one length."""
+    spark, leaves = vectors.sparkSession, max(LEAST_LEAVES, math.isqrt(vectors.count()) // 2)
     by_hash = lambda table, n, salt: table.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id", F.lit(salt)), "vec_id").limit(n).toArrow()
-    sample = by_hash(vectors, SAMPLE_ROWS, 0)
+    sample = by_hash(vectors, min(MOST_SAMPLED, max(LEAST_SAMPLED, 32 * leaves)), 0)
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    tree = spark.sparkContext.broadcast(KMeansTree(matrix(sample["embedding"]), max(LEAF_SAMPLE, len(sample) // (MAX_LEAVES // 2))))
+    tree = spark.sparkContext.broadcast(KMeansTree(matrix(sample["embedding"]), max(LEAF_SAMPLE, len(sample) // (leaves // 2))))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -161,10 +161,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Null and empty texts all stay.  Rows that repeat both id and
     text stay once.
     """
-    texts = _classified_texts(docs, threshold)[1].select(F.col("key").alias("_key"), F.col("least").alias("_least"), F.col("stays").alias("_stays"))
-    rows = docs.withColumn("_key", text_key()).join(texts, "_key", "left")
-    kept = rows.filter(F.col("_stays").isNull() | (F.col("_stays") & F.col("doc_id").eqNullSafe(F.col("_least"))))
-    return kept.withColumn("_copy", F.row_number().over(Window.partitionBy("_key", "doc_id").orderBy(F.lit(0)))).filter("_copy = 1").select(*docs.columns)
+    texts = _classified_texts(docs, threshold)[1].select("key", "least", "stays")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", text_key().alias("key")).join(texts, "key", "left")
+    kept = rows.filter(F.col("stays").isNull() | (F.col("stays") & F.col("doc_id").eqNullSafe(F.col("least"))))
+    return kept.withColumn("copy", F.row_number().over(Window.partitionBy("key", "doc_id").orderBy(F.lit(0)))).filter("copy = 1").select("row.*")
 
 
 def _classified_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:

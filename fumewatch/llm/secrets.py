@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fumewatch.session import stored
+
 MARK, PLACEHOLDER = "\u0001", "[SECRET]"
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Kind, pattern, and the least length of the match (for assignments: of the value).
@@ -38,19 +40,49 @@ STEPS = 20  # steps of the evidence histogram per power of ten
 MOST_EVIDENCE = 30.0
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine) -> Column:
+    """Running totals of an array, by doubling the distance that each step reaches back.
+
+    A text can hold a great many matches, so nothing may be done for every pair of them.
+    """
+    def step(totals: Column, back: Column) -> Column:
+        rest = F.size(totals) - back
+        return F.concat(F.slice(totals, F.lit(1), back), F.zip_with(F.slice(totals, back + 1, rest), F.slice(totals, F.lit(1), rest), combine))
+
+    distances = F.array(*(F.lit(1 << i) for i in range(31)))
+    return _bound(values, lambda v: F.aggregate(F.filter(distances, lambda d: d < F.size(v)), v, step))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Matches as (start, end, match), in code points; ``text`` must not hold the mark."""
-    parts = F.split(F.regexp_replace(text, pattern, f"{MARK}$0{MARK}"), MARK)
     none = F.array().cast("array<struct<start:bigint,end:bigint,match:string>>")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(False).alias("inside"), none.alias("found"))
 
-    def step(seen: Column, part: Column) -> Column:
-        end = seen["at"] + F.char_length(part)
-        found = F.struct(seen["at"].alias("start"), end.alias("end"), part.alias("match"))
-        return F.struct(end.alias("at"), (~seen["inside"]).alias("inside"), F.when(seen["inside"], F.concat(seen["found"], F.array(found))).otherwise(seen["found"]).alias("found"))
+    def located(parts: Column) -> Column:
+        ends = _running(F.transform(parts, lambda p: F.char_length(p).cast("bigint")), lambda a, b: a + b)
+        spans = F.zip_with(parts, ends, lambda p, end: F.struct((end - F.char_length(p)).alias("start"), end.alias("end"), p.alias("match")))
+        # Most texts have no match and stay in one part; otherwise every second part is one.
+        return F.when(F.size(parts) > 1, F.filter(spans, lambda _, i: i % 2 == 1)).otherwise(none)
 
-    # Most texts have no match and stay in one part.
-    return F.when(F.size(parts) > 1, F.aggregate(parts, start, step)["found"]).otherwise(none)
+    return _bound(F.split(F.regexp_replace(text, pattern, f"{MARK}$0{MARK}"), MARK), located)
+
+
+def _apart(found: Column, known: Column) -> Column:
+    """The matches in ``found`` that no ``known`` span overlaps."""
+    end = lambda s: F.struct(s["end"].alias("at"), F.lit(False).alias("known"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"))
+    start = lambda s: F.struct(s["start"].alias("at"), F.lit(True).alias("known"), s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("string").alias("match"))
+
+    def kept(edges: Column) -> Column:
+        # How far the known spans reach that start before a match ends.
+        reach = _running(F.transform(edges, lambda e: F.when(e["known"], e["end"]).otherwise(0)), lambda a, b: F.greatest(a, b))
+        free = F.zip_with(edges, reach, lambda e, upto: F.when(~e["known"] & (upto <= e["start"]), e))
+        return F.filter(free, lambda e: e.isNotNull())
+
+    return _bound(F.array_sort(F.concat(F.transform(found, end), F.transform(known, start))), kept)
 
 
 def _rarity(base: int) -> Column:
@@ -71,10 +103,6 @@ def _battery(token: Column) -> Column:
     parts = F.regexp_count(token, F.lit(PART)).cast("double")
     n, k = F.char_length(token).cast("double"), base.cast("double")
 
-    # Each step binds what it needs, so nothing is computed twice.
-    def bound(value: Column, use) -> Column:
-        return F.transform(F.array(value), use)[0]
-
     def tests(x: Column) -> Column:
         values, n, k = x["values"], x["n"], x["k"]
         total = lambda terms: F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
@@ -98,7 +126,7 @@ def _battery(token: Column) -> Column:
     letters = F.split(plain, "")
     values = F.transform(F.filter(letters, lambda c: c != ""), lambda c: (F.instr(alphabet, c) - 1).cast("double"))
     group = F.concat_ws("/", base, F.floor(F.log2(n)))
-    return F.struct(group.alias("group"), F.floor(bound(F.struct(values.alias("values"), n.alias("n"), k.alias("k"), rarity.alias("rarity"), parts.alias("parts")), tests) * STEPS).alias("step"))
+    return F.struct(group.alias("group"), F.floor(_bound(F.struct(values.alias("values"), n.alias("n"), k.alias("k"), rarity.alias("rarity"), parts.alias("parts")), tests) * STEPS).alias("step"))
 
 
 def _known_spans(text: Column, order: int, kind: str, pattern: str, least: int) -> Column:
@@ -113,9 +141,8 @@ def measured(docs: DataFrame) -> DataFrame:
     rows = docs.withColumn("_clean", text)
     known = [_known_spans(F.col("_clean"), order, *form) for order, form in enumerate(KNOWN)]
     rows = rows.withColumn("known", F.array_sort(F.concat(*known))).withColumn("candidates", _matches(F.col("_clean"), CANDIDATE))
-    new = lambda m: ~F.exists("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
     tested = lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), _battery(m["match"]).alias("test"))
-    return rows.withColumn("candidates", F.transform(F.filter("candidates", new), tested)).drop("_clean")
+    return rows.withColumn("candidates", F.transform(_apart(F.col("candidates"), F.col("known")), tested)).drop("_clean")
 
 
 def decided(rows: DataFrame, rate: float = 0.05) -> DataFrame:
@@ -156,16 +183,21 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """All rows and columns of ``docs``, with each secret in ``text`` replaced by a placeholder."""
-    rows = decided(measured(docs.select(F.struct(*docs.columns).alias("row"), "text")))
-    text = F.col("text").cast("string")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
+    """All rows and columns of ``docs``, with each secret in ``text`` replaced by a placeholder.
+
+    The texts are searched once and kept with what was found, as the
+    false-discovery control needs the findings of all of them first.
+    """
+    found = measured(docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"))).drop("text")
+    rows = decided(stored(found))
+    text = F.col("row")["text"].cast("string")
     between = lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))
+    blanked = lambda span, done: F.when(span["start"] >= done, F.concat(between(done, span["start"]), F.lit(PLACEHOLDER))).otherwise("")
 
-    def step(seen: Column, span: Column) -> Column:
-        added = F.when(span["start"] >= seen["at"], F.concat(between(seen["at"], span["start"]), F.lit(PLACEHOLDER))).otherwise("")
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.concat(seen["text"], added).alias("text"))
+    def clean(reach: Column) -> Column:
+        before = F.concat(F.array(F.lit(0).cast("bigint")), F.slice(reach, F.lit(1), F.size(reach) - 1))
+        return F.concat(F.array_join(F.zip_with("secrets", before, blanked), ""), between(F.element_at(reach, -1), F.char_length(text).cast("bigint")))
 
-    done = F.transform(F.array(F.aggregate("secrets", start, step)), lambda x: F.concat(x["text"], between(x["at"], F.char_length(text).cast("bigint"))))[0]
-    clean = F.when(F.size("secrets") > 0, done).otherwise(text)
-    return rows.select(*(clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    reach = _running(F.transform("secrets", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    redacted = F.when(F.size("secrets") > 0, _bound(reach, clean)).otherwise(text)
+    return rows.select(*(redacted.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

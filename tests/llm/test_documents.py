@@ -60,6 +60,15 @@ def test_near_duplicates_of_every_kind(spark, monkeypatch):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["_key", "_least", "_stays", "_copy", "key", "least", "stays", "copy", "row", "known", "secrets", "candidates"]
+    docs = frame(spark, ["one two three four five six", None, "one two three four five six"]).select("*", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    rows = sorted(tuple(r) for r in docs.collect())
+    for kept, expected in ((near_duplicates.drop_near_duplicates(docs), rows[:2]), (secrets.redact_secrets(docs), rows)):
+        assert kept.columns == docs.columns
+        assert sorted(tuple(r) for r in kept.collect()) == expected
+
+
 def test_equal_texts_without_words_share_a_class(spark):
     docs = frame(spark, ["-----", "* * *", "-----", "", "", None, "----", "-----"])
     classes = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.near_duplicate_classes(docs).collect()}
@@ -84,6 +93,21 @@ def test_secrets_and_redaction(spark):
     assert [clean[i] for i in range(4, 9)] == texts[4:]
 
 
+def test_known_forms_equal_a_plain_search(spark):
+    # Random pieces of made-up credentials, so that forms touch, overlap and fail.
+    draw, pieces = random.Random(11), ["password", "Token: ", "api_key=", '"', "=", " ", "é", "AKIA", "A1B2C3D4", "0123456789abcdef", "beef", "xyz", "\n"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(400))) for _ in range(60)]
+    for row in secrets.find_secrets(frame(spark, texts)).collect():
+        spans = []
+        for order, (kind, pattern, least) in enumerate(secrets.KNOWN):
+            for m in re.finditer(pattern.replace("{24,}+", "+"), texts[row.doc_id]):
+                if len(m[2] if kind == "assign" else m[0]) >= least:
+                    spans.append((m.start(), order, m.end(), kind))
+        assert [tuple(s) for s in row.known] == sorted(spans)
+        fresh = [s for s in row.secrets if s.kind == "random"]
+        assert not any(s.start < end and start < s.end for s in fresh for start, _, end, _ in spans)
+
+
 def test_random_strings_of_every_encoding(spark):
     # All keys here are made up for this test, and so are the ordinary strings beside them.
     draw, digits, lower = random.Random(7), "0123456789", "abcdefghijklmnopqrstuvwxyz"

@@ -66,3 +66,10 @@ def test_unusable_vectors_take_no_part(spark, search):
     vectors = usable_vectors(spark.createDataFrame([*odd, (6, [1.0, 2.0], ""), (7, [1.0, 1.0], "")], SCHEMA), nonzero=True)
     assert [(r.query_id, r.vec_id, r.score) for r in search(vectors, vectors.filter("vec_id = 6"), 3).collect()] == [(6, 7, 3)]
     assert search(vectors.limit(0), vectors.limit(0), 3).count() == 0
+
+
+@pytest.mark.parametrize("search", [ball_tree_search.exact_top_k, kmeans_tree_search.approximate_top_k])
+def test_vectors_meet_those_of_their_own_length(spark, search):
+    mixed = [(1, [1.0, 2.0], ""), (2, [3.0], ""), (3, [5.0, 1.0], ""), (4, [2.0], ""), (5, [1.0, 1.0, 1.0], "")]
+    vectors = usable_vectors(spark.createDataFrame(mixed, SCHEMA))
+    assert sorted((r.query_id, r.vec_id, r.score) for r in search(vectors, vectors, 3).collect()) == [(1, 3, 7), (2, 4, 6), (3, 1, 7), (4, 2, 6)]
