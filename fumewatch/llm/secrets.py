@@ -38,6 +38,7 @@ PART, PART_KINDS, PART_LENGTH = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", 5, 5
 REJECT = 3.0
 STEPS = 20  # steps of the evidence histogram per power of ten
 MOST_EVIDENCE = 30.0
+BLOCK_CHARS = 8192
 
 
 def _bound(value: Column, use) -> Column:
@@ -191,13 +192,22 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     found = measured(docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"))).drop("text")
     rows = decided(stored(found))
     text = F.col("row")["text"].cast("string")
-    between = lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))
-    blanked = lambda span, done: F.when(span["start"] >= done, F.concat(between(done, span["start"]), F.lit(PLACEHOLDER))).otherwise("")
+    length = F.char_length(text).cast("bigint")
+    # Spark counts a place in a text from its beginning, so long texts are cut into blocks once.
+    whole = F.transform(F.sequence(F.lit(0).cast("bigint"), length, F.lit(BLOCK_CHARS).cast("bigint")), lambda at: F.substring(text, (at + 1).cast("int"), F.lit(BLOCK_CHARS)))
 
-    def clean(reach: Column) -> Column:
+    def clean(found: Column) -> Column:
+        blocks, reach = found["blocks"], found["reach"]
+
+        def between(a: Column, b: Column) -> Column:
+            first, last = F.floor(a / BLOCK_CHARS), F.floor(b / BLOCK_CHARS)
+            part = F.array_join(F.slice(blocks, (first + 1).cast("int"), (last - first + 1).cast("int")), "")
+            return F.substring(part, (a - first * BLOCK_CHARS + 1).cast("int"), (b - a).cast("int"))
+
+        blanked = lambda span, done: F.when(span["start"] >= done, F.concat(between(done, span["start"]), F.lit(PLACEHOLDER))).otherwise("")
         before = F.concat(F.array(F.lit(0).cast("bigint")), F.slice(reach, F.lit(1), F.size(reach) - 1))
-        return F.concat(F.array_join(F.zip_with("secrets", before, blanked), ""), between(F.element_at(reach, -1), F.char_length(text).cast("bigint")))
+        return F.concat(F.array_join(F.zip_with("secrets", before, blanked), ""), between(F.element_at(reach, -1), length))
 
     reach = _running(F.transform("secrets", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
-    redacted = F.when(F.size("secrets") > 0, _bound(reach, clean)).otherwise(text)
+    redacted = F.when(F.size("secrets") > 0, _bound(F.struct(whole.alias("blocks"), reach.alias("reach")), clean)).otherwise(text)
     return rows.select(*(redacted.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

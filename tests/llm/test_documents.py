@@ -108,6 +108,14 @@ def test_known_forms_equal_a_plain_search(spark):
         assert not any(s.start < end and start < s.end for s in fresh for start, _, end, _ in spans)
 
 
+def test_blanking_in_a_long_text(spark):
+    # Made-up keys on both sides of every border between blocks of text.
+    key, gap = "AKIA" + "Z9" * 8, "é " * 2041
+    text = (gap + key + " ") * 12 + key
+    (row,) = secrets.redact_secrets(frame(spark, [text])).collect()
+    assert row.text == text.replace(key, secrets.PLACEHOLDER)
+
+
 def test_random_strings_of_every_encoding(spark):
     # All keys here are made up for this test, and so are the ordinary strings beside them.
     draw, digits, lower = random.Random(7), "0123456789", "abcdefghijklmnopqrstuvwxyz"
