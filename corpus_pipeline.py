@@ -27,7 +27,9 @@ TOXIC_SCORE = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below ``TOXIC_SCORE``."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).filter(F.col("toxicity") < TOXIC_SCORE).select(*docs.columns)
+    # A column of the documents may be named like one that scoring adds.
+    named = docs.select(*(F.col(c).alias(c if c == "text" else f"doc_{c}") for c in docs.columns))
+    return score_toxicity(named, model).filter(F.col("toxicity") < TOXIC_SCORE).select(*named.columns).toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
