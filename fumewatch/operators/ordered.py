@@ -135,3 +135,13 @@ def running_count(
     zero = F.lit(0).cast("bigint")
     total = F.coalesce(F.col("_carry"), zero) + F.coalesce(F.col("_local"), zero)
     return _carried(df, keys, order, met, met, F.sum("_part"), total, out, n_ranges)
+
+
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, n_ranges: int | None = None
+) -> DataFrame:
+    """Add ``out``: the sum of ``value``, a whole number, over the earlier rows of
+    the same ``keys``, 0 when there is none.  ``order`` must tell all rows apart."""
+    zero = F.lit(0).cast("bigint")
+    total = F.coalesce(F.col("_carry"), zero) + F.coalesce(F.col("_local"), zero)
+    return _carried(df, keys, order, F.sum(value), F.sum(value), F.sum("_part"), total, out, n_ranges)

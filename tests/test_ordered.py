@@ -7,6 +7,7 @@ import random
 import pytest
 
 from fumewatch.operators import exclusive_running_max, sequence_number
+from fumewatch.operators.ordered import running_sum
 
 
 def _rows(seed: int, n: int = 3000):
@@ -57,3 +58,16 @@ def test_tied_rows_are_not_earlier_than_each_other(spark):
         got = exclusive_running_max(df, ["k"], ["seq"], "t", "prior", n_ranges=n)
         assert {tuple(r) for r in got.select("k", "seq", "t", "prior").collect()} == {
             ("a", 1, 5, None), ("a", 2, 9, 5), ("a", 2, 3, 5), ("a", 3, 4, 9), ("b", 1, 7, None), ("b", 1, 8, None)}
+
+
+@pytest.mark.parametrize("n_ranges", [1, 5, 16])
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_running_sum(spark, n_ranges, keys):
+    rows = _rows(200 + n_ranges)
+    df = spark.createDataFrame(rows, "k string, pos int, i int, v int")
+    expected, sums = {}, {}
+    for key, _, i, v in sorted(rows, key=lambda r: (r[1], r[2])):
+        group = key if keys else ""
+        expected[i] = sums.get(group, 0)
+        sums[group] = expected[i] + v
+    assert {r.i: r.before for r in running_sum(df, keys, ["pos", "i"], "v", "before", n_ranges=n_ranges).collect()} == expected
