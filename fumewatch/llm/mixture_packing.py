@@ -1,13 +1,17 @@
 """Packing documents into fixed windows that keep a mixture of sources.
 
-Deficit round-robin over one queue per source: in every round, a round being
-one window, a source is owed its share of the window, sends the whole tokens it
-is owed and carries the fraction over as its deficit.  When a queue runs dry
-the others share its part.  After r rounds a source has sent floor(tokens * r /
-rounds), so the deficit at any round, and with it the window and offset of any
-token, follows from the number of tokens before it in its source.  Every task
-places its own documents; deficits carry across windows and partitions without
-tasks waiting for each other and without moving token ids.
+Deficit round-robin over one queue per source.  In every round, a round being
+one window of tokens, a source is owed its share of the window.  It sends the
+documents that it has been owed in full and carries the rest over as its
+deficit.  When a queue runs dry the others share its part.  Documents stay whole
+but for the edges of windows; only those longer than a window are queued in
+parts of one window, so that none holds up the mixture.  At the end of any round
+a source has been sent all that it is owed but for less than a window.
+
+The round in which a document goes follows from the tokens up to its end in its
+source.  Its place is the number of tokens that go before it, a running sum over
+rounds, sources and queues that is spread over all tasks, so deficits carry
+across windows and partitions without tasks waiting for each other.
 
 Token ids are written once to the checkpoint folder.  From there on a lost
 executor costs only the tasks it held, and positions cannot change on a rerun.
@@ -15,7 +19,6 @@ executor costs only the tasks it held, and positions cannot change on a rerun.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -27,122 +30,80 @@ from pyspark.sql import functions as F
 
 from fumewatch.llm.segments import worker_id_table
 from fumewatch.llm.text import slices
+from fumewatch.operators.ordered import running_sum
 from fumewatch.session import checkpoint_dir
 from fumewatch.sources.sinks import sized_broadcast
 
 
-def tokenized(docs: DataFrame, definition: bytes, end_id: int) -> DataFrame:
-    """Token ids of every row, each text followed by ``end_id``, checkpointed.
+def tokenized(docs: DataFrame, definition: bytes, end_id: int, window: int) -> DataFrame:
+    """Token ids of every row in parts of at most ``window``, each text followed by ``end_id``, checkpointed.
 
-    Takes the columns ``doc_id``, ``source`` and ``text``.  ``part`` and
-    ``before`` say where a row stands among its source's tokens: the partition,
-    and the tokens of the same source before it there.  ``ids`` holds
-    little-endian ids of ``width`` bytes.
+    Takes the columns ``doc_id``, ``source`` and ``text``.  ``item`` numbers the
+    parts, ``start`` is where one begins in its document and ``n`` its length.
+    ``task`` and ``before`` say where it stands in its source's queue: the
+    partition, and the tokens of the same source before it there.  ``ids``
+    holds little-endian ids of ``width`` bytes.
     """
     checkpoint_dir(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part = worker_id_table(shared.value), TaskContext.get().partitionId()
+        table, task = worker_id_table(shared.value), TaskContext.get().partitionId()
         seen: dict[str | None, int] = defaultdict(int)
+        items = task << 40
         for batch in slices(batches, "text"):
             values, offsets = table(batch.column("text"))
             with_end = np.insert(values, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
-            lengths, before = np.diff(offsets), []
-            for source, n in zip(batch.column("source").to_pylist(), lengths.tolist(), strict=True):
+            tokens = np.diff(offsets)
+            parts = -(-tokens // window)
+            doc = np.repeat(np.arange(len(tokens)), parts)
+            start = (np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)) * window
+            lengths, before = np.minimum(tokens[doc] - start, window), []
+            for source, n in zip(batch.column("source").take(pa.array(doc)).to_pylist(), lengths.tolist(), strict=True):
                 before.append(seen[source])
                 seen[source] += n
             width = with_end.dtype.itemsize
-            ids = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets * width), pa.py_buffer(np.ascontiguousarray(with_end))])
-            columns = [batch.column("doc_id"), batch.column("source"), np.full(len(lengths), part), before, lengths, np.full(len(lengths), width), ids.cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(c) if not isinstance(c, pa.Array) else c for c in columns], ["doc_id", "source", "part", "before", "n", "width", "ids"])
+            bounds = np.append(offsets[doc] + start, offsets[-1]) * width
+            ids = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(with_end))])
+            columns = [batch.column("doc_id").take(pa.array(doc)), batch.column("source").take(pa.array(doc)), items + np.arange(len(doc)), np.full(len(doc), task),
+                       np.array(before, np.int64), start, lengths, tokens[doc], np.full(len(doc), width), ids.cast(pa.binary())]
+            items += len(doc)
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns],
+                                             ["doc_id", "source", "item", "task", "before", "start", "n", "doc_tokens", "width", "ids"])
 
     rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"doc_id {id_type}, source string, part long, before long, n long, width long, ids binary").checkpoint()
+    schema = f"doc_id {id_type}, source string, item long, task long, before long, start long, n long, doc_tokens long, width long, ids binary"
+    return rows.mapInArrow(encode, schema).checkpoint()
 
 
-class Schedule:
-    """Where each token of each source goes.
+def owed_by_round(totals: Mapping[str | None, int], window: int, weights: Mapping[str | None, float] | None = None) -> dict[str | None, tuple[list[float], list[float]]]:
+    """What each source has been owed by when: tokens, and the rounds after which they were reached.
 
     ``totals`` are the tokens of each source, ``weights`` its target share of a
-    window (default: its share of all tokens, which every window then holds to
-    the end).  A phase lasts until the next queue runs dry.
+    window (default: its share of all tokens).  Between two points a source is
+    owed evenly; a point lies where a queue runs dry.  Sources without a weight
+    follow when all others are dry.
     """
-
-    def __init__(self, totals: Mapping[str | None, int], window: int, weights: Mapping[str | None, float] | None = None):
-        left = {s: n for s, n in sorted(totals.items(), key=lambda x: (x[0] is None, x[0] or "")) if n}
-        self.order = {s: i for i, s in enumerate(left)}
-        starts, takes, rounds, bases = [], [], [], []
-        sent, base = dict.fromkeys(left, 0), 0
-        while any(left.values()):
-            share = {s: (weights.get(s, 0) if weights else n) if n else 0 for s, n in left.items()}
-            if not any(share.values()):  # only sources without a weight are left
-                share = dict(left)
-            first_dry = min((s for s in left if share[s]), key=lambda s: left[s] / share[s])
-            take = {s: left[s] if s == first_dry else min(left[s], int(left[first_dry] * share[s] / share[first_dry])) for s in left}
-            if not weights:
-                take = dict(left)
-            starts.append([*sent.values()])
-            takes.append([*take.values()])
-            rounds.append(max(1, -(-sum(take.values()) // window)))
-            bases.append(base)
-            base += sum(take.values())
-            for s, n in take.items():
-                sent[s] += n
-                left[s] -= n
-        self.starts, self.takes = (np.array(x, np.int64).reshape(len(x), len(left)) for x in (starts, takes))
-        self.rounds, self.bases = np.array(rounds, np.int64), np.array(bases, np.int64)
-
-    def _sent(self, phase: int, turns: np.ndarray) -> np.ndarray:
-        """Tokens that each source has sent in a phase before each of these rounds."""
-        whole, rest = np.divmod(self.takes[phase], self.rounds[phase])
-        return whole * turns[:, None] + scaled_down(rest, turns[:, None], self.rounds[phase])[0]
-
-    def runs(self, source: np.ndarray, first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Tokens [first, first + n) of sources as runs: their rows, starts, lengths and places in the global order."""
-        found = []
-        for phase, rounds in enumerate(self.rounds.tolist()):
-            take, start = self.takes[phase, source], self.starts[phase, source]
-            lo, hi = np.maximum(first - start, 0), np.minimum(first + n - start, take)
-            rows = np.flatnonzero(lo < hi)
-            lo, hi, take, start = lo[rows], hi[rows], take[rows], start[rows]
-            # A source with less than a token a round sends each one in a round of its own.
-            turn, sparse = _scaled(lo, rounds, take), take < rounds
-            count = np.where(sparse, hi - lo, _scaled(hi - 1, rounds, take) - turn + 1)
-            row = np.repeat(np.arange(len(rows)), count)
-            step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            turn, single = turn[row] + step, sparse[row]
-            turn[single] = _scaled((lo[row] + step)[single], rounds, take[row][single])
-            turns, back = np.unique(turn, return_inverse=True)
-            sent, after = self._sent(phase, turns), self._sent(phase, turns + 1)
-            ahead = self.bases[phase] + sent.sum(1)[:, None] + np.cumsum(after - sent, axis=1) - after  # of a source's token, less its number
-            s = source[rows][row]
-            at = np.maximum(sent[back, s], lo[row])
-            length = np.minimum(after[back, s], hi[row]) - at
-            found.append([x[length > 0] for x in (rows[row], at + start[row], length, ahead[back, s] + at)])
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
-
-
-def _scaled(token: np.ndarray, rounds: int, take: np.ndarray) -> np.ndarray:
-    """The round in which a source that sends ``take`` tokens in ``rounds`` sends this one."""
-    # ceil((token + 1) * rounds / take) - 1
-    whole, rest = np.divmod(rounds, take)
-    part, left = scaled_down(token + 1, rest, take)
-    return (token + 1) * whole + part + (left > 0) - 1
-
-
-def scaled_down(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``divmod(a * b, c)`` of whole numbers from 0 to 2^61 with ``b <= c``, although ``a * b`` may not fit 64 bits.
-
-    An extended float gives the quotient but for its last digit.  What is left over
-    is small, so it comes out right from products that wrap around.
-    """
-    guess = np.floor(np.asarray(a, np.longdouble) * b / c).astype(np.int64)
-    with np.errstate(over="ignore"):
-        more, left = np.divmod(a * b - guess * c, c)
-    return guess + more, left
+    left = {s: float(n) for s, n in totals.items() if n}
+    points = {s: ([0.0], [0.0]) for s in left}
+    now = 0.0
+    while left:
+        share = {s: float(weights.get(s, 0)) if weights else float(totals[s]) for s in left}
+        if not any(share.values()):
+            share = dict(left)
+        a_round = {s: window * x / sum(share.values()) for s, x in share.items()}
+        first_dry = min((s for s in left if a_round[s]), key=lambda s: left[s] / a_round[s])
+        spent = left[first_dry] / a_round[first_dry]
+        now += spent
+        for s in list(left):
+            left[s] -= spent * a_round[s]
+            if s == first_dry or left[s] < 0.5:
+                del left[s]
+            points[s][0].append(totals[s] - left.get(s, 0.0))
+            points[s][1].append(now)
+    return points
 
 
 def cut_runs(runs: tuple[np.ndarray, ...], edges: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -181,22 +142,28 @@ def pack_mixture(docs: DataFrame, definition: bytes, end_id: int = 1, window: in
 
     The driver sees one row per source, the same size as the mixture itself.
     """
-    tokens = tokenized(docs, definition, end_id)
-    sums = tokens.groupBy("part", "source").agg(F.sum("n").alias("n"))
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sums.select(F.col("part").alias("_part"), F.col("source").alias("_source"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"))
+    tokens = tokenized(docs, definition, end_id, window)
+    sums = tokens.groupBy("task", "source").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(F.col("task").alias("_task"), F.col("source").alias("_source"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"))
     totals = {r["source"]: r["n"] for r in sums.groupBy("source").agg(F.sum("n").alias("n")).collect()}
-    schedule, last = Schedule(totals, window, weights), sum(totals.values())
+    owed, last = owed_by_round(totals, window, weights), sum(totals.values())
+    numbers = {s: i for i, s in enumerate(sorted(totals, key=lambda s: (s is None, s or "")))}
     tail = np.array(tail_windows(last, window), np.int64)
 
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            queue = np.array([numbers[s] for s in batch.column("source").to_pylist()], np.int64)
+            end, rounds = batch.column("end").to_numpy(), np.zeros(len(batch))
+            for source, number in numbers.items():
+                mine = queue == number
+                rounds[mine] = np.ceil(np.interp(end[mine], *owed[source]))
+            yield pa.RecordBatch.from_arrays([batch.column("item"), pa.array(rounds.astype(np.int64)), pa.array(queue), batch.column("end"), batch.column("n")], ["item", "round", "queue", "end", "n"])
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
-            before, n = (batch.column(c).to_numpy() for c in ("before", "n"))
-            source = np.array([schedule.order[s] for s in batch.column("source").to_pylist()], np.int64)
-            runs = schedule.runs(source, before, n)
-            if runs[2].sum() != n.sum():
-                raise ValueError(f"{n.sum()} tokens to pack, {runs[2].sum()} placed")
-            runs = cut_runs(runs, runs[3] - runs[3] % window + window)
+            begin, n, ahead = (batch.column(c).to_numpy() for c in ("start", "n", "ahead"))
+            runs = cut_runs((np.arange(len(n)), begin, n, ahead), ahead - ahead % window + window)
             for start in tail.tolist():
                 runs = cut_runs(runs, np.full(len(runs[3]), start))
             order = np.lexsort((runs[1], runs[0]))
@@ -208,11 +175,14 @@ def pack_mixture(docs: DataFrame, definition: bytes, end_id: int = 1, window: in
             ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), f"<u{batch.column('width')[0].as_py()}").astype("<u4")
             cuts = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)]) * 4
             pieces = pa.Array.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(cuts), pa.py_buffer(ids)]).cast(pa.binary())
-            taken = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "source", "n")]
-            columns = [*taken[:2], pa.array(at - before[row]), pa.array(length), taken[2], pa.array(sequence), pa.array(place - first), pieces]
+            taken = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "source", "doc_tokens")]
+            columns = [*taken[:2], pa.array(at), pa.array(length), taken[2], pa.array(sequence), pa.array(place - first), pieces]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
 
-    placed = tokens.join(sized_broadcast(carried), (F.col("part") == F.col("_part")) & F.col("source").eqNullSafe(F.col("_source")))
-    rows = placed.select("doc_id", "source", (F.col("before") + F.col("carried")).alias("before"), "n", "width", "ids")
+    queued = tokens.select("item", "source", "task", "before", "n").join(sized_broadcast(carried), (F.col("task") == F.col("_task")) & F.col("source").eqNullSafe(F.col("_source")))
+    queued = queued.select("item", "source", (F.col("before") + F.col("carried") + F.col("n")).alias("end"), "n")
+    turns = queued.mapInArrow(turn, "item long, round long, queue long, end long, n long")
+    places = running_sum(turns, [], ["round", "queue", "end"], "n", "ahead").select("item", "ahead")
+    rows = tokens.join(places.hint("shuffle_hash"), "item").select("doc_id", "source", "start", "n", "doc_tokens", "width", "ids", "ahead")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(place, f"doc_id {id_type}, source string, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary")

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fumewatch.llm.components import connected_components
+from fumewatch.llm.components import connected_components, with_totals
 from fumewatch.llm.text import BLOCK_BYTES, Words, mix64, slices
 from fumewatch.session import checkpoint_dir
 
@@ -193,8 +193,8 @@ def _classified_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, Dat
     named = rows.filter("some").groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).join(roots, "key", "left")
     named = named.withColumn("root", F.coalesce("root", "key")).checkpoint()
     first = F.min(F.struct(F.col("least").isNull(), "least", "key"))["key"]
-    classes = named.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("n").alias("class_size"), first.alias("first"))
-    return rows, named.join(classes, "root").select("key", "class_id", "class_size", "least", (F.col("key") == F.col("first")).alias("stays"))
+    classes = with_totals(named, "root", "key", class_id=F.min("least"), class_size=F.sum("n"), first=first)
+    return rows, classes.select("key", "class_id", "class_size", "least", (F.col("key") == F.col("first")).alias("stays"))
 
 
 def _block_links(texts: pa.Array, rarity: np.ndarray, threshold: float) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fumewatch.llm.best_fit_packing import CapacityTree, best_fit_decreasing, pack_best_fit
-from fumewatch.llm.mixture_packing import Schedule, pack_mixture
+from fumewatch.llm.mixture_packing import owed_by_round, pack_mixture
 from fumewatch.llm.queries import tokenizer_definition
 from fumewatch.llm.segments import worker_id_table
 from fumewatch.llm.text import span_hashes, text_buffer
@@ -60,30 +60,36 @@ def test_mixture_packing_keeps_every_token_once(docs, definition):
 
 
 @pytest.mark.parametrize("weights", [None, {"a": 3, "b": 1}])
-def test_schedule_covers_all_places_and_holds_the_mixture(weights):
-    totals = {"a": 5000, "b": 1000, None: 7}
-    schedule, places = Schedule(totals, 100, weights), {}
-    for s, n in totals.items():
-        for first in range(0, n, 999):
-            _, _, length, place = schedule.runs(np.array([schedule.order[s]]), np.array([first]), np.array([min(999, n - first)]))
-            places |= {int(p) + i: s for p, k in zip(place, length, strict=True) for i in range(k)}
-    assert sorted(places) == list(range(6007))
-    share = [sum(places[i] == "a" for i in range(w, w + 100)) for w in range(0, 1200, 100)]
-    assert max(abs(x - (75 if weights else 83)) for x in share) <= 2
-
-
-@pytest.mark.parametrize("totals", [{"a": 10**14}, {str(i): 10**14 + i for i in range(20)}, {"a": 10**14, "b": 3, None: 10**9 + 7}])
-def test_schedule_places_every_token_of_a_huge_corpus(totals):
-    schedule, places = Schedule(totals, 2048), []
-    for s, n in totals.items():
-        for first in {0, n // 2, n - 5000} if n > 5000 else {0}:
-            size = min(5000, n - first)
-            _, at, length, place = schedule.runs(np.array([schedule.order[s]]), np.array([first]), np.array([size]))
-            assert length.sum() == size and at.min() == first
-            places += [(int(p), int(p + k)) for p, k in zip(place, length, strict=True)]
-    places.sort()
-    assert places[0][0] == 0 and places[-1][1] == sum(totals.values())
-    assert all(end <= start for (_, end), (start, _) in zip(places, places[1:], strict=False))
+def test_packing_holds_the_mixture_and_keeps_documents_whole(spark, definition, weights):
+    rows = [(i, "ab"[i % 5 == 0], "word " * (7 * i % 90)) for i in range(1500)] + [(-1, "b", "long " * 4000), (-2, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(5)
+    window, found = 256, pack_mixture(docs, definition, window=256, weights=weights).collect()
+    totals, sent = defaultdict(int), defaultdict(lambda: defaultdict(int))
+    for r in found:
+        totals[r.source] += r.length
+        sent[r.sequence_id][r.source] += r.length
+    owed, so_far = owed_by_round(totals, window, weights), defaultdict(int)
+    tokenizer = Tokenizer.from_str(definition.decode())
+    assert sum(totals.values()) == sum(len(tokenizer.encode(t, add_special_tokens=False).ids) + 1 for _, _, t in rows)
+    for number in range(len(sent)):
+        for source, (tokens, rounds) in owed.items():
+            so_far[source] += sent[number][source]
+            # Each of three sources lags by less than a window, so the others are at most as far ahead.
+            assert abs(so_far[source] - np.interp(number + 1, rounds, tokens)) <= 4 * window
+    assert len(found) < len(rows) + 3 * len(sent)
+
+
+@pytest.mark.parametrize("weights", [None, {"0": 2, "1": 1}])
+@pytest.mark.parametrize("totals", [{"0": 10**14}, {str(i): 10**14 + i for i in range(20)}, {"0": 10**14, "1": 3, None: 10**9 + 7}])
+def test_every_token_of_a_huge_corpus_is_owed_in_order(totals, weights):
+    owed = owed_by_round(totals, 2048, weights)
+    assert owed.keys() == totals.keys()
+    for source, (tokens, rounds) in owed.items():
+        n = totals[source]
+        assert tokens[0] == 0 and tokens[-1] == n
+        for first in {0, n // 2, max(n - 5000, 0)}:
+            turns = np.interp(np.arange(first + 1, min(first + 5001, n + 1)), tokens, rounds)
+            assert (np.diff(turns) >= 0).all() and 0 < turns[0] and turns[-1] <= sum(totals.values()) / 2048 * (1 + 1e-9)
 
 
 def test_texts_with_equal_hashes_keep_their_own_tokens(spark, definition):
