@@ -17,11 +17,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fumewatch.operators.layouts import BAD_NUMBER, SHORT_LINE
-from fumewatch.operators.ordered import sequence_number
+from fumewatch.operators.ordered import running_sum
+
+# Lines of a file that are numbered together.
+BLOCK_LINES = 1 << 16
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:
@@ -51,7 +54,16 @@ def line_counts(parsed: DataFrame, keys: Sequence[str] = ("station",)) -> DataFr
     ).withColumn("malformed", F.col("lines") - F.col("good"))
 
 
-def arrival_order(df: DataFrame, order: Sequence[Column | str], out: str = "arrival") -> DataFrame:
-    """Number every row 1, 2, ... in arrival ``order`` over the whole feed,
-    with a parallel two-level scan rather than one ordered task."""
-    return sequence_number(df.withColumn("_all", F.lit(0)), ["_all"], order, out).drop("_all")
+def arrival_order(df: DataFrame, out: str = "arrival") -> DataFrame:
+    """Number every row 1, 2, ... by ``modified_at, source, line_no`` over the whole feed.
+
+    Rows are numbered within blocks of a file's lines.  Only the blocks' row
+    counts, a small table, are summed up in order."""
+    block = ["modified_at", "source", "_block"]
+    rows = df.withColumn("_block", F.expr(f"line_no div {BLOCK_LINES}"))
+    ahead = running_sum(rows.groupBy(*block).agg(F.count(F.lit(1)).alias("_rows")), [], block, "_rows", "_ahead")
+    ahead = ahead.select(*(F.col(c).alias(f"_of{c}") for c in block), "_ahead")
+    same = reduce(lambda x, y: x & y, (F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in block))
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+    numbered = rows.withColumn("_within", within).join(ahead, same)
+    return numbered.select(*df.columns, (F.col("_ahead") + F.col("_within")).alias(out))

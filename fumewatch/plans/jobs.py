@@ -180,19 +180,22 @@ def station_line_counts(lines: DataFrame, registry: DataFrame, root: str | None
 
 
 def station_feed_health(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per station: lines read, good, malformed, late and low-CO alerts."""
-    parsed = event_time_readings(lines, registry)
-    counts = line_counts(parsed).select("station", "lines", "good", "malformed")
-    gated = gated_readings(lines, registry)
-    alert = (~F.col("late")) & low_co_event_time_preset().pattern.condition
-    late = gated.groupBy("station").agg(
-        F.count(F.when(F.col("late"), 1)).alias("late"),
-        F.count(F.when(alert, 1)).alias("alerts"),
+    """Per station: lines read, good, malformed, late and low-CO alerts.
+
+    Malformed lines pass the event-time gate without a time, so that one pass
+    counts everything."""
+    preset = low_co_event_time_preset()
+    good = F.col("error").isNull()
+    parsed = parse_readings(clean_lines(lines, preset.removes), preset.layout)
+    timed = parsed.select("source", "modified_at", "line_no", "error", "co", F.when(good, F.col("t")).alias("t"))
+    gated = gate_station_files(timed, station_files(latest_versions(file_versions(lines)), feed_registry(registry)))
+    return gated.groupBy("station").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(good).alias("good"),
+        F.count_if(~good).alias("malformed"),
+        F.count_if("late").alias("late"),
+        F.count_if(good & ~F.col("late") & preset.pattern.condition).alias("alerts"),
     )
-    out = counts.join(late, "station", "left")
-    return out.select("station", "lines", "good", "malformed",
-                      F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
-                      F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"))
 
 
 def station_watermarks(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -365,7 +368,7 @@ def alert_arrival_order(lines: DataFrame, root: str | None = None) -> DataFrame:
     """Low-pollution alerts numbered in arrival order
     (``modified_at, source, line_no``), 1-based over all alerts."""
     alerts = global_low_pollution(lines, root)
-    numbered = arrival_order(alerts, ["modified_at", "source", "line_no"])
+    numbered = arrival_order(alerts)
     return numbered.select("source", "modified_at", "line_no", "alert", "arrival")
 
 
