@@ -39,7 +39,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def mixture_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces of all documents packed into sequences of 2048 tokens, each with the corpus's mixture of sources."""
+    """Pieces of all documents packed into sequences of 2048 tokens that keep the corpus's mixture of sources."""
     pieces = pack_mixture(_table(spark, folder, "documents"), tokenizer_definition())
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
 
