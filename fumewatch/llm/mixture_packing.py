@@ -13,8 +13,9 @@ source.  Its place is the number of tokens that go before it, a running sum over
 rounds, sources and queues that is spread over all tasks, so deficits carry
 across windows and partitions without tasks waiting for each other.
 
-Token ids are written once to the checkpoint folder.  From there on a lost
-executor costs only the tasks it held, and positions cannot change on a rerun.
+Token ids are written once to the checkpoint folder, by column, so that the steps
+which place documents read only their lengths.  From there on a lost executor costs
+only the tasks it held, and positions cannot change on a rerun.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ from pyspark.sql import functions as F
 from fumewatch.llm.segments import worker_id_table
 from fumewatch.llm.text import slices
 from fumewatch.operators.ordered import running_sum
-from fumewatch.session import checkpoint_dir
+from fumewatch.session import stored
 from fumewatch.sources.sinks import sized_broadcast
 
 
 def tokenized(docs: DataFrame, definition: bytes, end_id: int, window: int) -> DataFrame:
-    """Token ids of every row in parts of at most ``window``, each text followed by ``end_id``, checkpointed.
+    """Token ids of every row in parts of at most ``window``, each text followed by ``end_id``, stored.
 
     Takes the columns ``doc_id``, ``source`` and ``text``.  ``item`` numbers the
     parts, ``start`` is where one begins in its document and ``n`` its length.
@@ -44,7 +45,6 @@ def tokenized(docs: DataFrame, definition: bytes, end_id: int, window: int) -> D
     partition, and the tokens of the same source before it there.  ``ids``
     holds little-endian ids of ``width`` bytes.
     """
-    checkpoint_dir(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,7 @@ def tokenized(docs: DataFrame, definition: bytes, end_id: int, window: int) -> D
     rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, source string, item long, task long, before long, start long, n long, doc_tokens long, width long, ids binary"
-    return rows.mapInArrow(encode, schema).checkpoint()
+    return stored(rows.mapInArrow(encode, schema))
 
 
 def owed_by_round(totals: Mapping[str | None, int], window: int, weights: Mapping[str | None, float] | None = None) -> dict[str | None, tuple[list[float], list[float]]]:

@@ -22,9 +22,10 @@ from fumewatch.llm.text import same_bytes, span_hashes, text_buffer
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 TABLE_SLOTS = 1 << 21
-POOL_VALUES = 1 << 23
+# A large corpus has many rare words, so the pools hold those of many texts.
+POOL_VALUES = 1 << 24
 # Bytes of remembered segments, and the longest segment worth remembering.
-POOL_BYTES = 1 << 23
+POOL_BYTES = 1 << 25
 LONGEST = 1 << 12
 
 

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fumewatch.llm.best_fit_packing import CapacityTree, best_fit_decreasing, pack_best_fit
-from fumewatch.llm.mixture_packing import owed_by_round, pack_mixture
+from fumewatch.llm.mixture_packing import owed_by_round, pack_mixture, tokenized
 from fumewatch.llm.queries import tokenizer_definition
 from fumewatch.llm.segments import worker_id_table
 from fumewatch.llm.text import span_hashes, text_buffer
@@ -134,3 +134,9 @@ def test_capacity_tree_finds_the_tightest_row():
 def test_empty_tables(spark, definition):
     none = spark.createDataFrame([], SCHEMA)
     assert count_tokens(none, definition, 5).count() == pack_mixture(none, definition).count() == pack_best_fit(none, definition, 1).count() == 0
+
+
+def test_placing_documents_does_not_read_token_ids(docs, definition):
+    lengths = tokenized(docs, definition, 1, 64).select("source", "n")
+    plan = lengths._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<source:string,n:bigint>" in plan
