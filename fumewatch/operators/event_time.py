@@ -16,7 +16,8 @@ boundaries (files are bounded in size, stations are not):
 * across files: each file is summarised by its largest ``t``, and a
   range-partitioned scan over the (much smaller) file table gives the
   largest ``t`` of all earlier files of the station;
-* the two meet in one join keyed by file.
+* the two meet in the same window: a file's largest earlier ``t`` of each
+  station that reads it is a row ahead of the file's lines.
 
 The streaming form of the gate is in :mod:`fumewatch.streaming.gate`.
 """
@@ -26,9 +27,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fumewatch.operators.ordered import exclusive_running_max
+from fumewatch.operators.ordered import exclusive_running_max, tasks_for
+from fumewatch.session import stored
 
 FILE_ORDER = ("modified_at", "source")
+# Readings that a task sorts, besides those of its last file.
+TASK_ROWS = 1 << 19
 
 
 def gate_station_files(good: DataFrame, station_files: DataFrame, t_col: str = "t", seen: DataFrame | None = None) -> DataFrame:
@@ -38,24 +42,28 @@ def gate_station_files(good: DataFrame, station_files: DataFrame, t_col: str = "
     ``good`` holds parsed good readings keyed by ``source, modified_at,
     line_no``; ``station_files`` lists ``station, source, modified_at``.
     Everything station-level happens on the file table: per-file maxima, and
-    the scan over earlier files of each station.  The readings then meet that
-    table once, keyed by file, which also places each file's readings in one
-    partition for the in-file window.  ``seen`` (``station, max_t``) carries the
+    the scan over earlier files of each station.  Its rows are then dealt out with
+    the readings, by file, to as many tasks as the readings need, and each task
+    sorts its files once.  ``seen`` (``station, max_t``) carries the
     largest times of files read before these.  Returns the readings tagged with
     each reading station, ``earlier_max_t`` over earlier files, ``prior_max_t``
     over all earlier lines, and ``late``.
     """
     file_key = ["source", "modified_at"]
-    file_max = good.groupBy(*file_key).agg(F.max(t_col).alias("_file_max"))
-    files = station_files.join(file_max, file_key)
+    file_max = stored(good.groupBy(*file_key).agg(F.max(t_col).alias("_file_max"), F.count(F.lit(1)).alias("_rows")))
+    files = station_files.join(file_max.drop("_rows"), file_key)
     earlier = exclusive_running_max(files, ["station"], list(FILE_ORDER), "_file_max", "_earlier_max")
     if seen is not None:
         before = seen.select("station", F.col("max_t").alias("_seen_max"))
         earlier = earlier.join(before, "station", "left").withColumn("_earlier_max", F.greatest("_earlier_max", "_seen_max"))
-    tagged = good.join(earlier.select("station", *file_key, F.col("_earlier_max").alias("earlier_max_t")), file_key)
-    in_file = Window.partitionBy("station", *file_key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.greatest(F.col("earlier_max_t"), F.max(t_col).over(in_file))
-    with_prior = tagged.withColumn("prior_max_t", prior)
+    readers = earlier.groupBy(*file_key).agg(F.collect_list(F.struct("station", F.col("_earlier_max").alias("earlier_max_t"))).alias("_readers"))
+    n = tasks_for(good, file_max.agg(F.sum("_rows")).first()[0] or 0, TASK_ROWS)
+    rows = good.unionByName(readers, allowMissingColumns=True).withColumn("_is_line", F.col("_readers").isNull())
+    before = Window.partitionBy(*file_key).orderBy("_is_line", "line_no").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = rows.repartition(n, *file_key).select(
+        *good.columns, "_is_line", F.first("_readers").over(before).alias("_readers"), F.max(t_col).over(before).alias("_in_file"))
+    tagged = scanned.where("_is_line").select(*good.columns, "_in_file", F.inline("_readers"))
+    with_prior = tagged.withColumn("prior_max_t", F.greatest("earlier_max_t", "_in_file")).drop("_in_file")
     return with_prior.withColumn("late", F.coalesce(F.col(t_col) < F.col("prior_max_t"), F.lit(False)))
 
 

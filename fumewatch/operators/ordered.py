@@ -15,7 +15,8 @@ classic two-level parallel scan instead:
    (at most ``ranges + keys`` rows) gives the carry from earlier ranges.
 4. The carry joins back on ``(key, range)`` and combines with the local scan.
 
-The range-assigned rows are checkpointed once, so the scan and the summaries
+Ranges hold a bounded number of rows, so a task's memory does not grow with the
+input.  The range-assigned rows are stored once, so the scan and the summaries
 agree on every row's range whatever re-execution happens, and the result does
 not depend on the number of ranges.
 """
@@ -27,29 +28,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fumewatch.session import checkpoint_dir
+from fumewatch.session import stored
+from fumewatch.sources.sinks import sized_broadcast
 
 _RANGE = "_range"
+# Rows of a range.  A task scans a few ranges at most.
+RANGE_ROWS = 1 << 17
 
 
-def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n_ranges: int | None) -> DataFrame:
-    """Rows with a ``_range`` id, written once to the checkpoint folder.
+def tasks_for(df: DataFrame, n_rows: int, rows_each: int) -> int:
+    """Tasks that share ``n_rows`` so that each has about ``rows_each`` at most, and every core of the cluster has one."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // rows_each))
 
-    The range id is a partition id, so both consumers (the local scan and
-    the range summaries) must see the same assignment: the ranged rows are
-    checkpointed, which also cuts the lineage of the scan's inputs.
+
+def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n_ranges: int | None) -> tuple[DataFrame, DataFrame]:
+    """Rows with a ``_range`` id, stored, and the same rows with each range in one task.
+
+    The range id is a partition id, so both consumers (the range summaries and
+    the local scan) must see the same assignment.  The input is stored first:
+    its rows are counted and its order is sampled without computing it again.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn(_RANGE, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    rows = stored(df)
+    n = n_ranges or tasks_for(df, rows.count(), RANGE_ROWS)
+    ranged = stored(rows.repartitionByRange(n, *keys, *order).withColumn(_RANGE, F.spark_partition_id()))
+    return ranged, ranged.repartition(n, _RANGE)
 
 
 def _join_back(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Fresh names on the summary side: both sides derive from the same scan.
     renamed = {k: f"_carry_key_{i}" for i, k in enumerate([*keys, _RANGE])}
-    right = carry.select(*[F.col(c).alias(renamed.get(c, c)) for c in carry.columns])
+    right = sized_broadcast(stored(carry.select(*[F.col(c).alias(renamed.get(c, c)) for c in carry.columns])))
     on = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(_RANGE) == F.col(renamed[_RANGE])]
     return rows.join(right, on, "left").drop(*renamed.values())
 
@@ -65,10 +73,10 @@ def exclusive_running_max(
     """Add ``out``: the largest ``value`` over the earlier rows of the same
     ``keys`` in ``order`` (null when there is none).  Rows that tie in
     ``order`` are not earlier than each other; they always share a range."""
-    ranged = _ranged(df, keys, order, n_ranges)
+    ranged, in_tasks = _ranged(df, keys, order, n_ranges)
     local_w = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ties = Window.partitionBy(*keys, _RANGE, *order)
-    local = ranged.withColumn("_row_max", F.max(value).over(local_w))
+    local = in_tasks.withColumn("_row_max", F.max(value).over(local_w))
     # The running maximum only grows, so the first of the tied rows has the smallest, or none.
     first_of_ties = F.when(F.count("_row_max").over(ties) == F.count(F.lit(1)).over(ties), F.min("_row_max").over(ties))
     local = local.withColumn("_local_max", first_of_ties).drop("_row_max")
@@ -88,9 +96,9 @@ def sequence_number(
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row among the rows of the
     same ``keys`` in ``order`` (ties get distinct, consecutive numbers)."""
-    ranged = _ranged(df, keys, order, n_ranges)
+    ranged, in_tasks = _ranged(df, keys, order, n_ranges)
     local_w = Window.partitionBy(*keys, _RANGE).orderBy(*order)
-    local = ranged.withColumn("_local_no", F.row_number().over(local_w))
+    local = in_tasks.withColumn("_local_no", F.row_number().over(local_w))
     summary = ranged.groupBy(*keys, _RANGE).agg(F.count(F.lit(1)).alias("_range_rows"))
     carry_w = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.withColumn("_carry_rows", F.sum("_range_rows").over(carry_w)).drop("_range_rows")
@@ -106,12 +114,12 @@ def _carried(
     """Two-level scan over strictly earlier rows.  ``local`` runs over the rows of
     a range, ``summary`` condenses a range to ``_part``, ``carry`` runs over the
     parts of earlier ranges, and ``combined`` joins ``_carry`` and ``_local``."""
-    ranged = _ranged(df, keys, order, n_ranges)
+    ranged, in_tasks = _ranged(df, keys, order, n_ranges)
     in_range = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranges = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     parts = ranged.groupBy(*keys, _RANGE).agg(summary.alias("_part"))
     carried = parts.withColumn("_carry", carry.over(ranges)).drop("_part")
-    joined = _join_back(ranged.withColumn("_local", local.over(in_range)), carried, keys)
+    joined = _join_back(in_tasks.withColumn("_local", local.over(in_range)), carried, keys)
     return joined.withColumn(out, combined).drop("_carry", "_local", _RANGE)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from fumewatch.operators import exclusive_running_max, sequence_number
+from fumewatch.operators import event_time, exclusive_running_max, ordered, sequence_number
 from fumewatch.operators.ordered import running_sum
 
 
@@ -71,3 +72,23 @@ def test_running_sum(spark, n_ranges, keys):
         expected[i] = sums.get(group, 0)
         sums[group] = expected[i] + v
     assert {r.i: r.before for r in running_sum(df, keys, ["pos", "i"], "v", "before", n_ranges=n_ranges).collect()} == expected
+
+
+def _most_rows_in_a_task(df):
+    return max(df.groupBy(F.spark_partition_id()).count().toPandas()["count"])
+
+
+def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 500)
+    rows = spark.range(40_000).select(F.lit("hot").alias("k"), "id", (F.col("id") % 7).alias("v"))
+    for scan in (ordered.running_sum,):
+        assert _most_rows_in_a_task(scan(rows, ["k"], ["id"], "v", "out")) < 5_000
+
+
+def test_gate_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(event_time, "TASK_ROWS", 500)
+    files = spark.range(400).select(F.concat(F.lit("/a/"), "id").alias("source"), F.timestamp_seconds("id").alias("modified_at"))
+    lines = files.crossJoin(spark.range(100).select(F.col("id").alias("line_no"), F.col("id").alias("t")))
+    gated = event_time.gate_station_files(lines, files.withColumn("station", F.lit("hot")))
+    assert gated.count() == 40_000
+    assert _most_rows_in_a_task(gated) < 5_000
