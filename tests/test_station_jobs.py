@@ -12,6 +12,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from fumewatch.operators import event_time
 from fumewatch.plans import jobs
 
 UTC = datetime.timezone.utc
@@ -131,3 +132,18 @@ def test_stateless_jobs_do_not_shuffle_lines(landing):
     plan = jobs.monitor_readings(*landing)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
     assert "hashpartitioning(source" not in plan
+
+
+@pytest.mark.parametrize("job, step", [("late_readings", -1)])
+def test_tasks_of_gated_jobs_are_bounded(spark, monkeypatch, job, step):
+    monkeypatch.setattr(event_time, "TASK_ROWS", 500)
+    lines = spark.range(40_000).select(
+        F.format_string("/a/%d", F.expr("id div 100")).alias("source"), F.lit(ts(1)).alias("modified_at"), (F.col("id") % 100).alias("line_no"))
+    lines = lines.withColumn("line", F.format_string("10,%d", 1000 + step * F.col("line_no")))
+    if step < 0:  # at most the first reading of a file is not late
+        expected = 39_600
+    else:
+        lines, expected = lines.withColumn("line", F.lit("10,1000")), 40_000
+    found = getattr(jobs, job)(lines, spark.createDataFrame([("A", "/a")], "station string, feed_dir string"))
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) >= expected and max(sizes) < 5_000
