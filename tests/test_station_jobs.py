@@ -134,7 +134,7 @@ def test_stateless_jobs_do_not_shuffle_lines(landing):
     assert "hashpartitioning(source" not in plan
 
 
-@pytest.mark.parametrize("job, step", [("late_readings", -1), ("low_co_event_time", 0)])
+@pytest.mark.parametrize("job, step", [("late_readings", -1), ("low_co_event_time", 0), ("low_co_matches", 0)])
 def test_tasks_of_gated_jobs_are_bounded(spark, monkeypatch, job, step):
     monkeypatch.setattr(event_time, "TASK_ROWS", 500)
     lines = spark.range(40_000).select(
