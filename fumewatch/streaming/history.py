@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fumewatch.operators.event_time import TASK_ROWS
 from fumewatch.operators.layouts import Layout, drop_malformed, parse_readings, rejects
-from fumewatch.sources.registry import latest_versions
+from fumewatch.operators.ordered import tasks_for
+from fumewatch.sources.sinks import sized_broadcast
 from fumewatch.streaming.jobs import change_writer, current_totals, tag_stations
 
 KEY = ["station", "t"]
@@ -54,14 +56,21 @@ def history_writer(out_dir: str):
         batch.unpersist()
 
         versions = stored("versions", VERSIONS)
-        landed = versions.where(F.col("batch") == batch_id).select("source").distinct()
-        span = versions.join(landed, "source", "left_semi").agg(F.min("first_t"), F.max("last_t")).first()
+        landed = F.col("batch") == batch_id
+        sources = versions.groupBy("source").agg(F.max("modified_at").alias("_newest"), F.max(landed).alias("_landed"))
+        files = versions.join(sources, "source").withColumn("_old", F.col("modified_at") < F.col("_newest"))
+        span = files.where("_landed").agg(F.min("first_t"), F.max("last_t")).first()
         nearby = stored("lines", LINES).where(F.col("t").between(*(F.lit(t).cast("bigint") for t in span)))
-        touched = nearby.join(landed, "source", "left_semi").select(*KEY).distinct()
-        current = nearby.join(latest_versions(versions), ["source", "modified_at"], "left_semi")
-        newest = F.max_by("co", F.struct("modified_at", "source", "line_no")).alias("co")
+        # Few versions are replaced or get a new neighbour; the readings of all others say themselves what they are.
+        replaced = files.where(F.col("_old") | (F.col("_landed") & ~landed)).select("source", "modified_at", "_old", "_landed").distinct()
+        known = nearby.join(sized_broadcast(replaced), ["source", "modified_at"], "left")
+        current = F.coalesce(~F.col("_old"), F.lit(True))
+        newest = F.max_by("co", F.when(current, F.struct("modified_at", "source", "line_no"))).alias("co")
+        touched = F.max(landed | F.coalesce("_landed", F.lit(False))).alias("_touched")
         # A time without any reading left stays as a row without copies.
-        write_changes(touched.join(current, KEY, "left").groupBy(*KEY).agg(newest, F.count("source").alias("copies")), batch_id)
+        dealt = known.repartition(tasks_for(nearby, nearby.count(), TASK_ROWS), *KEY)
+        times = dealt.groupBy(*KEY).agg(newest, F.count_if(current).alias("copies"), touched)
+        write_changes(times.where("_touched").drop("_touched"), batch_id)
     return write
 
 
