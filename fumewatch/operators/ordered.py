@@ -109,15 +109,16 @@ def sequence_number(
 
 def _carried(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], local: Column, summary: Column, carry: Column,
-    combined: Column, out: str, n_ranges: int | None,
+    combined: Column, out: str, n_ranges: int | None, sorts: bool = False,
 ) -> DataFrame:
     """Two-level scan over strictly earlier rows.  ``local`` runs over the rows of
     a range, ``summary`` condenses a range to ``_part``, ``carry`` runs over the
-    parts of earlier ranges, and ``combined`` joins ``_carry`` and ``_local``."""
+    parts of earlier ranges, and ``combined`` joins ``_carry`` and ``_local``.
+    ``sorts`` says that Spark sorts rows for the summary, which tasks of bounded size then do."""
     ranged, in_tasks = _ranged(df, keys, order, n_ranges)
     in_range = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranges = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    parts = ranged.groupBy(*keys, _RANGE).agg(summary.alias("_part"))
+    parts = (in_tasks if sorts else ranged).groupBy(*keys, _RANGE).agg(summary.alias("_part"))
     carried = parts.withColumn("_carry", carry.over(ranges)).drop("_part")
     joined = _join_back(in_tasks.withColumn("_local", local.over(in_range)), carried, keys)
     return joined.withColumn(out, combined).drop("_carry", "_local", _RANGE)
@@ -131,7 +132,7 @@ def carried_value(
     filled = F.when(F.col(value).isNotNull(), F.struct(*order))
     last = lambda column: F.last(column, ignorenulls=True)
     return _carried(df, keys, order, last(value), F.max_by(value, filled), last("_part"),
-                    F.coalesce("_local", "_carry"), out, n_ranges)
+                    F.coalesce("_local", "_carry"), out, n_ranges, sorts=True)
 
 
 def running_count(

@@ -81,7 +81,7 @@ def _most_rows_in_a_task(df):
 def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(ordered, "RANGE_ROWS", 500)
     rows = spark.range(40_000).select(F.lit("hot").alias("k"), "id", (F.col("id") % 7).alias("v"))
-    for scan in (ordered.running_sum,):
+    for scan in (ordered.running_sum, ordered.carried_value):
         assert _most_rows_in_a_task(scan(rows, ["k"], ["id"], "v", "out")) < 5_000
 
 
