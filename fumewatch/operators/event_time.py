@@ -33,6 +33,21 @@ from fumewatch.session import stored
 FILE_ORDER = ("modified_at", "source")
 # Readings that a task sorts, besides those of its last file.
 TASK_ROWS = 1 << 19
+# How many times as many a task may sort where more tasks would make the shuffle buffer whole input splits.
+MOST_TIMES = 8
+
+
+def _scan_tasks(good: DataFrame, n_rows: int) -> int:
+    """Tasks that scan ``n_rows`` readings.
+
+    Up to ``spark.shuffle.sort.bypassMergeThreshold`` tasks, a shuffle writes rows
+    straight to files; for more, it first collects whole input splits in memory.  So
+    the number of tasks stops there while each has at most ``MOST_TIMES`` the usual rows.
+    """
+    n = tasks_for(good, n_rows, TASK_ROWS)
+    direct = int(good.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    capped = max(direct, good.sparkSession.sparkContext.defaultParallelism)
+    return min(n, capped) if n_rows <= capped * TASK_ROWS * MOST_TIMES else n
 
 
 def gate_station_files(good: DataFrame, station_files: DataFrame, t_col: str = "t", seen: DataFrame | None = None) -> DataFrame:
@@ -57,7 +72,7 @@ def gate_station_files(good: DataFrame, station_files: DataFrame, t_col: str = "
         before = seen.select("station", F.col("max_t").alias("_seen_max"))
         earlier = earlier.join(before, "station", "left").withColumn("_earlier_max", F.greatest("_earlier_max", "_seen_max"))
     readers = earlier.groupBy(*file_key).agg(F.collect_list(F.struct("station", F.col("_earlier_max").alias("earlier_max_t"))).alias("_readers"))
-    n = tasks_for(good, file_max.agg(F.sum("_rows")).first()[0] or 0, TASK_ROWS)
+    n = _scan_tasks(good, file_max.agg(F.sum("_rows")).first()[0] or 0)
     rows = good.unionByName(readers, allowMissingColumns=True).withColumn("_is_line", F.col("_readers").isNull())
     before = Window.partitionBy(*file_key).orderBy("_is_line", "line_no").rowsBetween(Window.unboundedPreceding, -1)
     scanned = rows.repartition(n, *file_key).select(

@@ -147,3 +147,13 @@ def test_tasks_of_gated_jobs_are_bounded(spark, monkeypatch, job, step):
     found = getattr(jobs, job)(lines, spark.createDataFrame([("A", "/a")], "station string, feed_dir string"))
     sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) >= expected and max(sizes) < 5_000
+
+
+@pytest.mark.parametrize("job", ["late_readings"])
+def test_gated_jobs_shuffle_to_no_more_tasks_than_spark_writes_without_buffers(spark, monkeypatch, job):
+    monkeypatch.setattr(event_time, "TASK_ROWS", 100)
+    lines = spark.range(40_000).select(
+        F.format_string("/a/%d", F.expr("id div 50")).alias("source"), F.lit(ts(1)).alias("modified_at"), (F.col("id") % 50).alias("line_no"),
+        F.lit("10,1000").alias("line"))
+    found = getattr(jobs, job)(lines, spark.createDataFrame([("A", "/a")], "station string, feed_dir string"))
+    assert found.rdd.getNumPartitions() == 200
