@@ -149,7 +149,7 @@ def test_tasks_of_gated_jobs_are_bounded(spark, monkeypatch, job, step):
     assert sum(sizes) >= expected and max(sizes) < 5_000
 
 
-@pytest.mark.parametrize("job", ["late_readings", "low_co_event_time"])
+@pytest.mark.parametrize("job", ["late_readings", "low_co_event_time", "low_co_matches"])
 def test_gated_jobs_shuffle_to_no_more_tasks_than_spark_writes_without_buffers(spark, monkeypatch, job):
     monkeypatch.setattr(event_time, "TASK_ROWS", 100)
     lines = spark.range(40_000).select(
